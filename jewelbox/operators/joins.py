@@ -1,0 +1,20 @@
+"""Join helpers that broadcast only sides with a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup side is shipped to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to the planner.
+
+    Counting costs one small job, which is only worth it for lookup tables
+    (seeds, calendars); large sides are left to adaptive execution, which
+    broadcasts them at runtime only when their measured size is small.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
