@@ -18,3 +18,9 @@ def as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
+
+
+def utc_date(epoch_seconds: Column | str) -> Column:
+    """The UTC calendar date of epoch seconds, whatever the session time zone."""
+    c = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
+    return F.date_from_unix_date(F.floor(c / F.lit(86400)).cast("int"))

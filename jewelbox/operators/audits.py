@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import as_date, event_ts
+from ..functions.time import as_date, event_ts, utc_date
 from .catalog import UNKNOWN_PRODUCT_ID
 from .dimensions import CALENDAR_END, CALENDAR_START
 from .staging import CHECKOUT, STAGED_COLUMNS, filter_checkouts
@@ -33,7 +33,7 @@ def event_time_audit(events: DataFrame, start=CALENDAR_START, end=CALENDAR_END)
     start = as_date(start)
     last = as_date(end) - dt.timedelta(days=1)
     ts = event_ts("time_stamp")
-    day = F.to_date(ts)
+    day = utc_date("time_stamp")
     classes = {
         "null": F.col("time_stamp").isNull(),
         "before_calendar": day < F.lit(start),

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from ..functions.currency import normalize_currencies
 from ..functions.prices import price_from_text
-from ..functions.time import event_ts
+from ..functions.time import event_ts, utc_date
 from ..functions.urls import http_url_or_null
 
 CHECKOUT = "checkout_success"
@@ -82,7 +82,7 @@ def cleaned_lines(events: DataFrame, default_currency: str = "USD") -> DataFrame
         "currency_code",
         F.lit(False).alias("is_paypal"),
         event_ts("time_stamp").alias("event_ts"),
-        F.to_date(event_ts("time_stamp")).alias("order_date"),
+        utc_date("time_stamp").alias("order_date"),
         "user_agent",
         F.col("collection").alias("event_collection"),
         http_url_or_null("current_url").alias("current_url"),
