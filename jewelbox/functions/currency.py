@@ -7,7 +7,7 @@ or case folding. Unknown labels, NULL included, fall back to USD; the label
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,33 +75,33 @@ LABEL_SCHEMA = T.StructType([
 
 
 def label_rows(labels=None, no_currency=NO_CURRENCY_LABELS):
+    """(label, code) pairs of the label table, ``Ucretsiz`` and the like mapping to NULL."""
     labels = CURRENCY_LABELS if labels is None else labels
     rows = [(label, code) for code, names in labels.items() for label in names]
     rows += [(label, None) for label in no_currency]
     return rows
 
 
-def label_table(spark: SparkSession, labels=None, no_currency=NO_CURRENCY_LABELS) -> DataFrame:
-    """The label table as a DataFrame; it is fixed in size, so it is broadcast."""
-    return spark.createDataFrame(label_rows(labels, no_currency), LABEL_SCHEMA)
+def label_map(labels=None, no_currency=NO_CURRENCY_LABELS) -> Column:
+    """The label table as a literal map column; Catalyst folds it into one constant."""
+    pairs = []
+    for label, code in label_rows(labels, no_currency):
+        pairs += [F.lit(label), F.lit(code).cast("string")]
+    return F.create_map(*pairs)
 
 
 def normalize_currencies(df: DataFrame, col: str, out: str = "currency_code",
                          matched_col: str | None = None, default: str = DEFAULT_CODE,
                          labels=None) -> DataFrame:
-    """Add the ISO code of a label column, by a broadcast join to the label table.
+    """Add the ISO code of a label column.
 
-    The label table has a fixed, small size, so broadcasting it keeps the
-    lookup map-side with no shuffle of ``df``.
+    The lookup is a constant map evaluated inside the generated code of the
+    scan stage, so it needs no join, no shuffle and no broadcast.
     """
-    table = F.broadcast(
-        label_table(df.sparkSession, labels)
-        .withColumnRenamed("currency_label", "__label")
-        .withColumn("__known", F.lit(True))
-    )
-    joined = df.join(table, df[col] == table["__label"], "left")
-    known = F.coalesce(F.col("__known"), F.lit(False))
-    joined = joined.withColumn(out, F.when(known, F.col("mapped_code")).otherwise(F.lit(default)))
+    table = label_map(labels)
+    known = F.coalesce(F.map_contains_key(table, F.col(col)), F.lit(False))
+    code = F.when(known, F.try_element_at(table, F.col(col))).otherwise(F.lit(default))
+    df = df.withColumn(out, code)
     if matched_col:
-        joined = joined.withColumn(matched_col, known)
-    return joined.drop("__label", "__known", "mapped_code")
+        df = df.withColumn(matched_col, known)
+    return df

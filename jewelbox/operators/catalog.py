@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from ..functions.keys import encode_parts
 from .staging import whole_number
@@ -40,13 +39,17 @@ def numeric_products(products: DataFrame) -> DataFrame:
 
 def dedupe_best(products: DataFrame) -> DataFrame:
     """One row per numeric id: rows with a min_price first, then the highest price
-    (NULL as 0), then the remaining columns ascending with NULLs last."""
-    order = [F.col("min_price").isNull().asc(), F.coalesce("price", F.lit(0.0)).desc()]
-    order += [F.col(c).asc_nulls_last() for c in _RAW_COLUMNS]
-    w = Window.partitionBy("pid").orderBy(*order)
-    return (numeric_products(products)
-            .withColumn("__rank", F.row_number().over(w))
-            .where(F.col("__rank") == 1).drop("__rank"))
+    (NULL as 0), then the remaining columns ascending with NULLs last.
+
+    ``min_by`` over an ordering struct is one aggregate with a map-side partial
+    step, so an id scraped many times is reduced before the shuffle.
+    """
+    order = [F.col("min_price").isNull(), -F.coalesce("price", F.lit(0.0))]
+    for c in _RAW_COLUMNS:
+        order += [F.col(c).isNull(), F.col(c)]
+    best = F.min_by(F.struct(*_RAW_COLUMNS), F.struct(*order))
+    return (numeric_products(products).groupBy("pid").agg(best.alias("__row"))
+            .select("pid", *[F.col(f"__row.{c}").alias(c) for c in _RAW_COLUMNS]))
 
 
 def infer_catalog_currency(fmt) -> F.Column:
@@ -58,9 +61,11 @@ def infer_catalog_currency(fmt) -> F.Column:
 
 
 def unknown_product_member(spark) -> DataFrame:
-    row = (UNKNOWN_PRODUCT_ID, UNKNOWN_PRODUCT_NAME, "UNKNOWN", None, None, None, None,
-           0.0, 0.0, "USD")
-    return spark.createDataFrame([row], STAGED_PRODUCT_SCHEMA)
+    """The catalog row that lines with unknown products point to."""
+    values = [UNKNOWN_PRODUCT_ID, UNKNOWN_PRODUCT_NAME, "UNKNOWN", None, None, None, None,
+              0.0, 0.0, "USD"]
+    return spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                   for v, f in zip(values, STAGED_PRODUCT_SCHEMA.fields)])
 
 
 def stage_products(products: DataFrame) -> DataFrame:

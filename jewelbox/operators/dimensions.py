@@ -12,8 +12,7 @@ from ..functions.keys import surrogate_key
 from ..functions.time import as_date
 from ..functions.urls import host_suffixes, url_host
 from .catalog import UNKNOWN_PRODUCT_ID
-from .geo import LOCATION_PARTS, location_key
-from .joins import bounded_broadcast
+from .geo import LOCATION_PARTS
 
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)  # exclusive
@@ -95,46 +94,58 @@ def match_host_country(hosts: DataFrame, host_col: str, domain_countries: DataFr
     """Add the country of the longest suffix in ``domain_countries`` that the host ends with.
 
     Each host is expanded into its dot-boundary suffixes and equi-joined to the
-    suffix table, which is tiny and broadcast after a size check.
+    suffix table (a small seed the planner broadcasts by its size), so no
+    pattern is matched against every suffix.
     """
-    suffixes = bounded_broadcast(
-        domain_countries.select(F.col("domain_suffix").alias("__suffix"),
-                                F.col("country").alias("__country")))
-    cand = hosts.select(F.col(host_col).alias("__host"),
-                        F.explode(host_suffixes(host_col)).alias("__cand")).distinct()
+    suffixes = domain_countries.select(F.col("domain_suffix").alias("__suffix"),
+                                       F.col("country").alias("__country"))
+    cand = (hosts.where(F.col(host_col).isNotNull())
+            .select(F.col(host_col).alias("__host"),
+                    F.explode(host_suffixes(host_col)).alias("__cand")).distinct())
     best = (cand.join(suffixes, cand["__cand"] == suffixes["__suffix"])
             .groupBy("__host")
             .agg(F.max_by("__country", F.length("__suffix")).alias(out)))
     return hosts.join(best, hosts[host_col] == best["__host"], "left").drop("__host")
 
 
-def store_attributes(lines: DataFrame, domain_countries: DataFrame) -> DataFrame:
-    """Each store's most common checkout host and the country its host suffix names.
-
-    Ties between hosts go to the smallest host text.
-    """
-    hosts = (lines.where(F.col("store_id").isNotNull() & F.col("current_url").isNotNull())
-             .select("store_id", url_host("current_url").alias("host"))
+def _main_hosts(lines: DataFrame, stores_without_url: bool) -> DataFrame:
+    """Each store's most common checkout host (ties to the smallest host)."""
+    base = lines.where(F.col("store_id").isNotNull())
+    if not stores_without_url:
+        base = base.where(F.col("current_url").isNotNull())
+    hosts = (base.select("store_id", url_host("current_url").alias("host"))
              .groupBy("store_id", "host").agg(F.count(F.lit(1)).alias("n")))
-    main = hosts.groupBy("store_id").agg(
-        F.min_by("host", F.struct(-F.col("n"), F.col("host"))).alias("store_domain"))
+    rank = F.struct(F.col("host").isNull(), -F.col("n"), F.col("host"))
+    return hosts.groupBy("store_id").agg(F.min_by("host", rank).alias("store_domain"))
+
+
+def store_attributes(lines: DataFrame, domain_countries: DataFrame) -> DataFrame:
+    """Each store's most common checkout host and the country its host suffix names."""
+    main = _main_hosts(lines, stores_without_url=False)
     with_country = match_host_country(main, "store_domain", domain_countries, out="store_country")
     return with_country.select("store_id", "store_domain", "store_country")
 
 
 def dim_store(lines: DataFrame, domain_countries: DataFrame) -> DataFrame:
-    """One row per store seen in staged lines, named ``Store <id>``, with host and country."""
-    stores = lines.where(F.col("store_id").isNotNull()).select("store_id").distinct()
-    attrs = store_attributes(lines, domain_countries)
-    return (stores.join(attrs, "store_id", "left")
-            .select("store_id", F.concat(F.lit("Store "), F.col("store_id")).alias("store_name"),
-                    "store_domain", "store_country"))
+    """One row per store seen in staged lines, named ``Store <id>``, with host and country.
+
+    Stores whose lines carry no URL keep a NULL host and country.
+    """
+    main = _main_hosts(lines, stores_without_url=True)
+    with_country = match_host_country(main, "store_domain", domain_countries, out="store_country")
+    return with_country.select("store_id",
+                               F.concat(F.lit("Store "), F.col("store_id")).alias("store_name"),
+                               "store_domain", "store_country")
 
 
 def dim_location(stg_ips: DataFrame) -> DataFrame:
-    """Distinct (country, region, city) triples with the key staging gives them."""
-    return (stg_ips.select(*LOCATION_PARTS).distinct()
-            .select(location_key().alias("location_key"), *LOCATION_PARTS))
+    """Distinct (country, region, city) triples with the key staging gives them.
+
+    The key is a function of the triple, so grouping by the key groups the
+    triples, and the planner then knows the key is unique.
+    """
+    return (stg_ips.groupBy("location_key")
+            .agg(*[F.any_value(c).alias(c) for c in LOCATION_PARTS]))
 
 
 def dim_currency_rate(rates: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.keys import encode_parts, surrogate_key
 
@@ -20,14 +19,16 @@ def stage_ip_locations(ips: DataFrame) -> DataFrame:
     """One location per IP text: the first by country, region, city with NULLs last.
 
     The geolocation table can list an IP twice with different places; keeping
-    one row per IP stops the fact join from multiplying lines.
+    one row per IP stops the fact join from multiplying lines. The pick is a
+    ``min_by`` aggregate, so a heavily repeated IP is reduced map-side.
     """
-    w = Window.partitionBy("ip").orderBy(F.col("country_long").asc_nulls_last(),
-                                         F.col("region").asc_nulls_last(),
-                                         F.col("city").asc_nulls_last())
+    order = F.struct(F.col("country_long").isNull(), F.col("country_long"),
+                     F.col("region").isNull(), F.col("region"),
+                     F.col("city").isNull(), F.col("city"))
     best = (ips.where(F.col("ip").isNotNull())
-            .withColumn("__rank", F.row_number().over(w))
-            .where(F.col("__rank") == 1))
+            .groupBy("ip")
+            .agg(F.min_by(F.struct("country_long", "region", "city"), order).alias("__p"))
+            .select("ip", "__p.*"))
     return best.select(
         F.col("ip").alias("ip_address"),
         F.col("country_long").alias("country_name"),

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from ..functions.keys import surrogate_key
 from ..functions.prices import PRICE_DECIMAL, exact_price_from_text
 from .catalog import UNKNOWN_PRODUCT_ID
-from .joins import bounded_broadcast
 
 MONEY = T.DecimalType(38, 9)
 RATE = T.DecimalType(15, 9)
@@ -34,9 +33,20 @@ MART_COLUMNS = [
 ]
 
 
+def unique_on(df: DataFrame, key: str) -> DataFrame:
+    """State that ``df`` has one row per ``key``.
+
+    Dimension tables are unique on their keys by construction; saying so with
+    a de-duplication lets Catalyst drop a left join whose columns a query
+    never reads, so reports over the mart only pay for the dimensions they use.
+    """
+    return df.dropDuplicates([key])
+
+
 def lookup_product_key(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Add product_key by product_id; products missing from the catalog get -1."""
-    keys = dim_product.select(F.col("product_id").alias("__pid"), F.col("product_key").alias("__pk"))
+    keys = unique_on(dim_product.select(F.col("product_id").alias("__pid"),
+                                        F.col("product_key").alias("__pk")), "__pid")
     joined = lines.join(keys, lines["product_id"] == keys["__pid"], "left")
     return joined.withColumn(
         "product_key", F.coalesce(F.col("__pk"), F.lit(UNKNOWN_PRODUCT_ID).cast("long"))
@@ -66,11 +76,10 @@ def convert_currency(lines: DataFrame, rates: DataFrame, price: F.Column,
                      quantity: F.Column) -> DataFrame:
     """Add price_usd and line_total_usd; a currency without a rate converts at 1.
 
-    The rate table is a seed of at most a few hundred codes and is broadcast
-    after a size check.
+    The rate seed is tiny; the planner broadcasts it from its measured size.
     """
-    r = bounded_broadcast(rates.select(F.col("currency_code").alias("__cc"),
-                                       F.col("exchange_rate_to_usd").cast(RATE).alias("__rate")))
+    r = unique_on(rates.select(F.col("currency_code").alias("__cc"),
+                               F.col("exchange_rate_to_usd").cast(RATE).alias("__rate")), "__cc")
     joined = lines.join(r, lines["currency_code"] == r["__cc"], "left")
     rate = F.coalesce(F.col("__rate"), F.lit(1).cast(RATE))
     line_amount = (price * quantity.cast(T.DecimalType(20, 0))).try_cast(PRICE_DECIMAL)
@@ -111,22 +120,25 @@ def mart_sales_complete(fact: DataFrame, dim_date: DataFrame, dim_product: DataF
                         dim_currency_rate: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Left-join the fact to all six dimensions into one wide line-level table.
 
-    The calendar and rate dimensions are bounded in size and broadcast after a
-    check; product, customer, store and location joins are left to adaptive
-    execution, which broadcasts the small ones at runtime and splits skewed
-    partitions of the large ones.
+    No join is hinted: the planner broadcasts sides whose measured size is
+    under the broadcast threshold (calendar, rates, stores), and adaptive
+    execution re-plans the large ones (customers, products, locations) from
+    runtime sizes and splits skewed partitions, such as best-selling products
+    or lines without a location. Each dimension is declared unique on its key,
+    so a report that reads no column of a dimension does not join it at all.
     """
-    d = bounded_broadcast(_prefixed(dim_date, "date_key", {
+    d = unique_on(_prefixed(dim_date, "date_key", {
         "date_key": "__cal_key", "year": "order_year", "quarter": "order_quarter",
         "month": "order_month", "month_name": "order_month_name", "day": "order_day",
-        "day_of_week": "day_of_week", "day_name": "day_name", "is_weekend": "is_weekend"}))
-    r = bounded_broadcast(_prefixed(dim_currency_rate, "currency_code", {
-        "exchange_rate_to_usd": "exchange_rate_to_usd"}))
-    p = _prefixed(dim_product, "product_key", {
+        "day_of_week": "day_of_week", "day_name": "day_name", "is_weekend": "is_weekend"}),
+        "__date_key")
+    r = unique_on(_prefixed(dim_currency_rate, "currency_code", {
+        "exchange_rate_to_usd": "exchange_rate_to_usd"}), "__currency_code")
+    p = unique_on(_prefixed(dim_product, "product_key", {
         "product_id": "product_id", "product_name": "product_name", "sku": "sku",
         "collection": "collection", "product_type": "product_type", "category": "category",
         "gender": "gender", "min_price": "product_min_price", "max_price": "product_max_price",
-        "price_currency": "product_currency"})
+        "price_currency": "product_currency"}), "__product_key")
     s = _prefixed(dim_store, "store_id", {
         "store_name": "store_name", "store_domain": "store_domain",
         "store_country": "store_country"})

@@ -4,11 +4,19 @@ Each takes a session and the folder holding the raw inputs
 (``<table>.parquet``), builds what it needs lazily, and returns the job's
 result as a DataFrame. Jobs whose purpose is to store a table write it to a
 fresh folder under the shared checkpoint folder and return it as read back.
+
+Jobs of one session over one folder share a ``SnapshotWarehouse``: its
+plans are built once, and the two models most jobs read (the staged lines
+and the mart) are materialized once as Parquet in the shared checkpoint
+folder, so a session of reports reads the stored mart the way a dashboard
+would instead of re-deriving it from raw events every time. Call
+``forget(spark, source_dir)`` after the folder's tables change.
 """
 
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +29,42 @@ from .warehouse import (BUILD_ORDER, Warehouse, build_warehouse as run_build,
                         rebuild_selected as run_rebuild, store_model)
 
 
+_SESSION_WAREHOUSES: dict[tuple[str, str], "SnapshotWarehouse"] = {}
+
+
+class SnapshotWarehouse(Warehouse):
+    """A warehouse whose staged lines and mart are stored once, on first use."""
+
+    def _snapshot(self, name: str, df: DataFrame, order_by: str | None = None) -> DataFrame:
+        path = os.path.join(new_run_dir(self.spark, f"snapshot-{name}"), name)
+        out = df.sortWithinPartitions(order_by) if order_by else df
+        out.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._snapshot("staged_lines", super().lines)
+
+    @cached_property
+    def mart_sales_complete(self) -> DataFrame:
+        mart = Warehouse.mart_sales_complete.func(self)
+        return self._snapshot("mart", mart, order_by="order_date")
+
+
+def _key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, os.path.abspath(source_dir)
+
+
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse.from_dir(spark, source_dir)
+    key = _key(spark, source_dir)
+    if key not in _SESSION_WAREHOUSES:
+        _SESSION_WAREHOUSES[key] = SnapshotWarehouse.from_dir(spark, source_dir)
+    return _SESSION_WAREHOUSES[key]
+
+
+def forget(spark: SparkSession, source_dir: str) -> None:
+    """Drop the session's plans and snapshots of a folder, after its tables change."""
+    _SESSION_WAREHOUSES.pop(_key(spark, source_dir), None)
 
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -108,6 +150,7 @@ def mart_sales_complete(spark, source_dir):
     return _stored(spark, "mart_sales_complete", _wh(spark, source_dir).mart_sales_complete)
 
 
+
 def write_mart_clustered(spark, source_dir):
     mart = _wh(spark, source_dir).mart_sales_complete
     path = os.path.join(new_run_dir(spark, "mart-clustered"), "mart_sales_clustered")
@@ -321,4 +364,4 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "annotations", "os", "DataFrame", "SparkSession", "F", "audits", "catalog", "customers", "geo",
     "quality", "reports", "staging", "star", "load_sources", "write_clustered", "write_table",
     "BUILD_ORDER", "Warehouse", "run_build", "new_run_dir", "publish_fact", "run_rebuild",
-    "store_model")]
+    "store_model", "cached_property", "SnapshotWarehouse", "forget")]
