@@ -17,6 +17,7 @@ from ..functions.currency import normalize_currencies
 from ..functions.prices import price_from_text
 from ..functions.time import event_ts, utc_date
 from ..functions.urls import http_url_or_null
+from ..sources.readers import spread
 
 CHECKOUT = "checkout_success"
 
@@ -48,8 +49,13 @@ def explode_cart(events: DataFrame) -> DataFrame:
 
 
 def checkout_lines(events: DataFrame) -> DataFrame:
-    """Raw checkout cart lines, before any cleaning."""
-    return explode_cart(filter_checkouts(events))
+    """Raw checkout cart lines, before any cleaning.
+
+    When the events scan as fewer partitions than there are cores (one large
+    file), the exploded lines are spread over all cores before the per-line
+    parsing; inputs stored as many files are left as they are.
+    """
+    return spread(explode_cart(filter_checkouts(events)), source=events)
 
 
 def whole_number(c) -> F.Column:
@@ -58,13 +64,25 @@ def whole_number(c) -> F.Column:
     return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("long"))
 
 
+def parse_once(df: DataFrame, **exprs) -> DataFrame:
+    """Add expensive columns computed exactly once per row.
+
+    The columns come out of a one-element ``inline`` generator, which keeps
+    Catalyst from copying their expressions into filters pushed below them,
+    so a filter on a parsed price does not run the price regexes twice.
+    """
+    parsed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def cleaned_lines(events: DataFrame, default_currency: str = "USD") -> DataFrame:
     """Checkout lines with every cleaned column and the first reason to reject them."""
     lines = checkout_lines(events)
     lines = normalize_currencies(lines, "raw_currency", out="currency_code",
                                  default=default_currency)
-    price = price_from_text("raw_price")
-    product = whole_number("raw_product_id")
+    lines = parse_once(lines, price_original=price_from_text("raw_price"),
+                       product_id=whole_number("raw_product_id"))
+    price, product = F.col("price_original"), F.col("product_id")
     reason = (
         F.when(price.isNull() | (price < 0), F.lit("bad_price"))
         .when(F.col("raw_amount").isNull() | (F.col("raw_amount") <= 0), F.lit("bad_quantity"))
@@ -75,9 +93,9 @@ def cleaned_lines(events: DataFrame, default_currency: str = "USD") -> DataFrame
         F.coalesce("user_id_db", "device_id").alias("user_id"),
         F.col("email_address").alias("email"),
         F.col("ip").alias("ip_address"),
-        product.alias("product_id"),
+        "product_id",
         "store_id",
-        price.alias("price_original"),
+        "price_original",
         F.col("raw_amount").alias("quantity"),
         "currency_code",
         F.lit(False).alias("is_paypal"),

@@ -43,6 +43,21 @@ def read_domain_countries(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.DOMAIN_COUNTRIES)
 
 
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Spread rows over all cores when their source scans as fewer partitions.
+
+    A large input stored as many files already scans in parallel, and ``df``
+    is returned as it is. An input stored as one big file (one row group)
+    scans as one task, and everything pipelined above the scan would run on
+    one core; a round-robin repartition of ``df`` (already filtered and
+    narrowed) lets the per-line work above it use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if (source if source is not None else df).rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class Sources:
     """The five raw inputs of one warehouse build."""
