@@ -176,28 +176,41 @@ def _status(failing: int, severity: str) -> str:
     return "WARN" if severity == "warn" else "ERROR"
 
 
-def run_checks(tables: dict[str, DataFrame], checks=None) -> list[tuple[Check, int]]:
-    """Count violations of each check whose table is given. Returns (check, count) pairs."""
-    checks = [c for c in (DECLARED_CHECKS if checks is None else checks) if c.table in tables]
-    results: dict[int, int] = {}
+def violation_counts(tables: dict[str, DataFrame], checks: list[Check],
+                     count_tables: tuple[str, ...] = ()) -> DataFrame:
+    """One (slot, n) row per check, plus one per table in ``count_tables``.
+
+    Row-level checks of a table share one aggregate (one scan); each
+    uniqueness check is a grouped count; the relationship checks of a child
+    table are left joins folded into one aggregate. All of them are unioned
+    into a single small frame, so one Spark job runs every check of a layer.
+    Slots are check positions; table row counts use negative slots.
+    """
+    parts: list[DataFrame] = []
+    slot_of_count = {t: -(i + 1) for i, t in enumerate(count_tables)}
     by_table: dict[str, list[int]] = {}
     for i, c in enumerate(checks):
         by_table.setdefault(c.table, []).append(i)
-    for table, idxs in by_table.items():
+    for table in sorted(set(by_table) | set(count_tables)):
         df = tables[table]
-        rowwise = [i for i in idxs if checks[i].kind in ("not_null", "accepted_values", "expression")]
-        if rowwise:
-            row = df.agg(*[F.count_if(row_violation(checks[i])).alias(f"c{i}") for i in rowwise]).first()
-            for i in rowwise:
-                results[i] = int(row[f"c{i}"] or 0)
+        idxs = by_table.get(table, [])
+        aggs = [F.count_if(row_violation(checks[i])).alias(f"c{i}") for i in idxs
+                if checks[i].kind in ("not_null", "accepted_values", "expression")]
+        if table in slot_of_count:
+            aggs.append(F.count(F.lit(1)).alias(f"n{-slot_of_count[table]}"))
+        if aggs:
+            row = df.agg(*aggs)
+            parts.append(row.select(F.explode(F.map_from_arrays(
+                F.array(*[F.lit(_slot(a, slot_of_count, table)) for a in row.columns]),
+                F.array(*[F.col(a).cast("long") for a in row.columns]))).alias("slot", "n")))
         for i in idxs:
             c = checks[i]
             if c.kind == "unique":
-                results[i] = check_unique(df, c.column).count()
+                dup = check_unique(df, c.column).agg(F.count(F.lit(1)).alias("n"))
+                parts.append(dup.select(F.lit(i).alias("slot"), F.col("n").cast("long")))
         rel = [i for i in idxs if checks[i].kind == "relationship"]
         if rel:
-            joined = df
-            flags = []
+            joined, flags = df, []
             for i in rel:
                 c = checks[i]
                 ptable, pcol = c.parent.split(".")
@@ -206,10 +219,35 @@ def run_checks(tables: dict[str, DataFrame], checks=None) -> list[tuple[Check, i
                 joined = joined.join(keys, joined[c.column] == keys[f"__k{i}"], "left")
                 flags.append(F.count_if(F.col(c.column).isNotNull() & F.col(f"__hit{i}").isNull())
                              .alias(f"c{i}"))
-            row = joined.agg(*flags).first()
-            for i in rel:
-                results[i] = int(row[f"c{i}"] or 0)
-    return [(checks[i], results[i]) for i in range(len(checks))]
+            row = joined.agg(*flags)
+            parts.append(row.select(F.explode(F.map_from_arrays(
+                F.array(*[F.lit(int(a[1:])) for a in row.columns]),
+                F.array(*[F.col(a).cast("long") for a in row.columns]))).alias("slot", "n")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _slot(alias: str, slot_of_count: dict, table: str) -> int:
+    return -int(alias[1:]) if alias.startswith("n") else int(alias[1:])
+
+
+def run_checks(tables: dict[str, DataFrame], checks=None,
+               count_tables: tuple[str, ...] = ()) -> list[tuple[Check, int]]:
+    """Count violations of each check whose table is given, in one Spark job.
+
+    Returns (check, count) pairs; with ``count_tables``, returns
+    ``(pairs, {table: rows})`` instead.
+    """
+    checks = [c for c in (DECLARED_CHECKS if checks is None else checks) if c.table in tables]
+    if not checks and not count_tables:
+        return ([], {}) if count_tables else []
+    got = {r.slot: r.n for r in violation_counts(tables, checks, count_tables).collect()}
+    pairs = [(c, int(got.get(i) or 0)) for i, c in enumerate(checks)]
+    if count_tables:
+        return pairs, {t: int(got.get(-(i + 1)) or 0) for i, t in enumerate(count_tables)}
+    return pairs
 
 
 def results_frame(spark: SparkSession, results: list[tuple[Check, int]]) -> DataFrame:

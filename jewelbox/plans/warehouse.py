@@ -221,17 +221,13 @@ def build_warehouse(sources: Sources, out_dir: str, checks=None, gate: bool = Tr
             wh.overrides[name] = df
             if name == "stage_sales_lines":
                 wh.__dict__["lines"] = df
-            result.row_counts[name] = df.count()
-        visible = {n: (built[n].select(*staging.STAGED_COLUMNS, *LINE_LINEAGE)
-                       if n == "stage_sales_lines" else built[n]) for n in built}
-        for name in names:
-            parents = {c.parent.split(".")[0] for c in checks
-                       if c.table == name and c.kind == "relationship"}
-            tables = {n: wh.model(n) for n in parents} | {name: visible[name]}
-            res = quality.run_checks(tables, [c for c in checks if c.table == name])
-            result.check_results += res
-            if any(n and c.severity != "warn" for c, n in res):
-                failed.add(name)
+        layer_checks = [c for c in checks if c.table in names]
+        parents = {c.parent.split(".")[0] for c in layer_checks if c.kind == "relationship"}
+        tables = {n: wh.model(n) for n in parents} | {n: built[n] for n in names}
+        res, counts = quality.run_checks(tables, layer_checks, count_tables=tuple(names))
+        result.check_results += res
+        result.row_counts.update(counts)
+        failed |= {c.table for c, n in res if n and c.severity != "warn"}
         for name in names:
             blocked = (upstream_of(name) | {name}) & failed
             if gate and blocked:

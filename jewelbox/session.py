@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC clock, ANSI casts, adaptive execution with
 # skew splitting and runtime broadcast of sides that turn out to be small.
@@ -58,3 +61,16 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
     return path
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts lineage (a lost executor recomputes from the stored files, not
+    from the start of the job), computes ``df`` exactly once, and keeps the
+    result columnar for the steps that read it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

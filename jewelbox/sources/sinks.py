@@ -19,13 +19,13 @@ def write_table(df: DataFrame, path: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
-                      grain: str = "day", mode: str = "overwrite") -> str:
+                      grain: str = "day", only_present: bool = False) -> str:
     """Store a table partitioned by a date column, one folder per day or month.
 
     Rows are shuffled by the partition value first so that each task writes
-    whole partitions and the output has few files per folder. With
-    ``mode="overwrite"`` and dynamic overwrite mode only the folders present
-    in ``df`` are replaced.
+    whole partitions and each folder gets one file. By default the whole
+    table is replaced; with ``only_present`` only the folders holding rows of
+    ``df`` are replaced (dynamic overwrite) and the others are kept.
     """
     part_col = date_col
     if grain == "month":
@@ -34,8 +34,8 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
     elif grain != "day":
         raise ValueError(f"unknown grain {grain!r}")
     (df.repartition(F.col(part_col))
-       .write.mode(mode)
-       .option("partitionOverwriteMode", "dynamic")
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic" if only_present else "static")
        .partitionBy(part_col)
        .parquet(path))
     return path
