@@ -52,6 +52,8 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     one core; a round-robin repartition of ``df`` (already filtered and
     narrowed) lets the per-line work above it use every core.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if (source if source is not None else df).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
