@@ -68,9 +68,9 @@ def unknown_product_member(spark) -> DataFrame:
                                    for v, f in zip(values, STAGED_PRODUCT_SCHEMA.fields)])
 
 
-def stage_products(products: DataFrame) -> DataFrame:
-    """One cleaned row per product id, defaults filled, plus the unknown-product member."""
-    best = dedupe_best(products).select(
+def clean_catalog(best: DataFrame) -> DataFrame:
+    """Name, sku and price defaults, typed columns and the inferred catalog currency."""
+    return best.select(
         F.col("pid").alias("product_id"),
         F.coalesce("product_name", F.lit("Unknown Product")).alias("product_name"),
         F.coalesce("sku", F.lit("UNKNOWN")).alias("sku"),
@@ -79,7 +79,16 @@ def stage_products(products: DataFrame) -> DataFrame:
         F.coalesce("max_price", F.lit(0.0)).alias("max_price_original"),
         infer_catalog_currency("min_price_format").alias("price_currency"),
     )
-    return best.unionByName(unknown_product_member(products.sparkSession))
+
+
+def add_unknown_member(stg: DataFrame) -> DataFrame:
+    """Append the product -1 row that lines with unknown products point to."""
+    return stg.unionByName(unknown_product_member(stg.sparkSession))
+
+
+def stage_products(products: DataFrame) -> DataFrame:
+    """One cleaned row per product id, defaults filled, plus the unknown-product member."""
+    return add_unknown_member(clean_catalog(dedupe_best(products)))
 
 
 def catalog_currency_check(stg_products: DataFrame,

@@ -64,6 +64,36 @@ def whole_number(c) -> F.Column:
     return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("long"))
 
 
+def resolve_identity(account="user_id_db", device="device_id") -> F.Column:
+    """The customer: the account id when present (empty text counts), else the device id."""
+    return F.coalesce(F.col(account), F.col(device))
+
+
+def sanitize_urls(df: DataFrame, cols=("current_url", "referrer_url")) -> DataFrame:
+    """NULL every URL that does not start with ``http://`` or ``https://``."""
+    return df.select(*[http_url_or_null(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def derive_event_time(epoch_col: str = "time_stamp") -> tuple[F.Column, F.Column]:
+    """Event time and its UTC date from epoch seconds."""
+    return event_ts(epoch_col), utc_date(epoch_col)
+
+
+def reject_reason(price="price_original", quantity="raw_amount", product="product_id") -> F.Column:
+    """The first rule a line breaks: bad price, then bad quantity, then bad product."""
+    price, quantity, product = F.col(price), F.col(quantity), F.col(product)
+    return (
+        F.when(price.isNull() | (price < 0), F.lit("bad_price"))
+        .when(quantity.isNull() | (quantity <= 0), F.lit("bad_quantity"))
+        .when(product.isNull(), F.lit("bad_product"))
+    )
+
+
+def filter_valid_lines(lines: DataFrame) -> DataFrame:
+    """Keep lines with a price >= 0, a quantity > 0 and a product id; free items stay."""
+    return lines.where(reject_reason("price_original", "quantity", "product_id").isNull())
+
+
 def parse_once(df: DataFrame, **exprs) -> DataFrame:
     """Add expensive columns computed exactly once per row.
 
@@ -82,15 +112,10 @@ def cleaned_lines(events: DataFrame, default_currency: str = "USD") -> DataFrame
                                  default=default_currency)
     lines = parse_once(lines, price_original=price_from_text("raw_price"),
                        product_id=whole_number("raw_product_id"))
-    price, product = F.col("price_original"), F.col("product_id")
-    reason = (
-        F.when(price.isNull() | (price < 0), F.lit("bad_price"))
-        .when(F.col("raw_amount").isNull() | (F.col("raw_amount") <= 0), F.lit("bad_quantity"))
-        .when(product.isNull(), F.lit("bad_product"))
-    )
+    ts, day = derive_event_time("time_stamp")
     return lines.select(
         "mongo_id", "order_id", "device_id",
-        F.coalesce("user_id_db", "device_id").alias("user_id"),
+        resolve_identity().alias("user_id"),
         F.col("email_address").alias("email"),
         F.col("ip").alias("ip_address"),
         "product_id",
@@ -99,15 +124,15 @@ def cleaned_lines(events: DataFrame, default_currency: str = "USD") -> DataFrame
         F.col("raw_amount").alias("quantity"),
         "currency_code",
         F.lit(False).alias("is_paypal"),
-        event_ts("time_stamp").alias("event_ts"),
-        utc_date("time_stamp").alias("order_date"),
+        ts.alias("event_ts"),
+        day.alias("order_date"),
         "user_agent",
         F.col("collection").alias("event_collection"),
         http_url_or_null("current_url").alias("current_url"),
         http_url_or_null("referrer_url").alias("referrer_url"),
         "user_id_db", "cart_position", "raw_product_id", "raw_price", "raw_amount",
         "raw_currency",
-        reason.alias("reject_reason"),
+        reject_reason().alias("reject_reason"),
     )
 
 

@@ -158,16 +158,21 @@ def mart_sales_complete(fact: DataFrame, dim_date: DataFrame, dim_product: DataF
     m = m.join(loc, m["location_key"] == loc["__location_key"], "left")
     m = m.join(c, m["user_id"] == c["__user_id"], "left")
 
-    first = F.col("customer_first_order_date")
-    m = m.select(
-        "*",
-        F.col("__cal_key").alias("date_key"),
-        F.coalesce(F.col("order_date") == first, F.lit(False)).alias("is_first_order"),
-        F.datediff("order_date", first).cast("long").alias("days_since_first_order"),
-        F.round(F.try_divide(F.col("line_total_usd"),
-                             F.col("quantity").cast(T.DecimalType(20, 0))), 9)
-        .cast(MONEY).alias("unit_price_usd"),
-        (F.col("product_key") == UNKNOWN_PRODUCT_ID).alias("is_unknown_product"),
-        (F.col("price_original") == 0).alias("is_free_item"),
-    )
+    m = m.select("*", F.col("__cal_key").alias("date_key"), *customer_tenure(), *line_flags())
     return m.select(*MART_COLUMNS, *keep)
+
+
+def customer_tenure(order_date="order_date", first="customer_first_order_date") -> list:
+    """is_first_order (same day as the first order; false when unknown) and days since it."""
+    first = F.col(first)
+    return [F.coalesce(F.col(order_date) == first, F.lit(False)).alias("is_first_order"),
+            F.datediff(order_date, first).cast("long").alias("days_since_first_order")]
+
+
+def line_flags() -> list:
+    """Unit price (line total / quantity, 9 decimals half up), unknown-product and free flags."""
+    unit = F.round(F.try_divide(F.col("line_total_usd"),
+                                F.col("quantity").cast(T.DecimalType(20, 0))), 9)
+    return [unit.cast(MONEY).alias("unit_price_usd"),
+            (F.col("product_key") == UNKNOWN_PRODUCT_ID).alias("is_unknown_product"),
+            (F.col("price_original") == 0).alias("is_free_item")]

@@ -269,23 +269,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def publish_fact_if_valid(wh: Warehouse, path: str) -> DataFrame:
-    """Write the fact only when none of its error-level checks fail; warnings pass.
+def write_if_valid(name: str, df: DataFrame, path: str, parents: dict[str, DataFrame],
+                   checks=None) -> "quality.Verdict":
+    """Write ``df`` only when none of its error-level checks fail; warnings pass.
 
-    The fact is persisted, checked, then written from the same persisted rows;
-    on an error the stored fact is left as it was.
+    ``df`` is persisted, checked, then written from the same persisted rows,
+    so the checked rows are the written rows; on an error nothing is written
+    and whatever is stored at ``path`` stays as it was.
     """
-    fact = wh.fact_sales_lines.persist(StorageLevel.MEMORY_AND_DISK)
-    tables = wh.tables(["dim_date", "dim_product", "dim_customer", "dim_store", "dim_location",
-                        "dim_currency_rate"]) | {"fact_sales_lines": fact}
-    res = quality.run_checks(tables, quality.select_checks(tables=["fact_sales_lines"]))
-    verdict = quality.Verdict(res)
-    written = verdict.errors == 0
-    if written:
-        write_table(fact, path)
-    fact.unpersist()
+    checks = quality.select_checks(checks, tables=[name])
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    verdict = quality.Verdict(quality.run_checks({**parents, name: df}, checks))
+    if verdict.errors == 0:
+        store_model(name, df, path)
+    df.unpersist()
+    return verdict
+
+
+def publish_fact_if_valid(wh: Warehouse, path: str) -> DataFrame:
+    """Write the fact only when none of its error-level checks fail; warnings pass."""
+    parents = wh.tables(["dim_date", "dim_product", "dim_customer", "dim_store", "dim_location",
+                         "dim_currency_rate"])
+    verdict = write_if_valid("fact_sales_lines", wh.fact_sales_lines, path, parents)
     return wh.spark.createDataFrame(
-        [(verdict.errors, verdict.warnings, written)],
+        [(verdict.errors, verdict.warnings, verdict.errors == 0)],
         "error_checks_failed long, warn_checks_failed long, written boolean")
 
 
