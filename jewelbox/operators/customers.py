@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import materialize
+from .sequence import neighbours_within, number_within
 from ..sources.readers import spread
 
 ATTRIBUTES = ["email", "device_id", "user_agent"]
@@ -16,16 +17,17 @@ ATTRIBUTES = ["email", "device_id", "user_agent"]
 def order_sequence(lines: DataFrame) -> DataFrame:
     """Number each user's distinct orders by date, then order id (NULL dates last).
 
-    Lines are first reduced to one row per (user, order), so the window only
-    sorts orders, not lines.
+    Lines are first reduced to one row per (user, order); the numbering is
+    range-partitioned on (user, date, order), so a user with a huge number
+    of orders is spread over several tasks instead of one.
     """
     orders = (lines.where(F.col("user_id").isNotNull() & F.col("order_id").isNotNull())
               .groupBy("user_id", "order_id")
               .agg(F.min("order_date").alias("order_date"),
                    F.min("event_ts").alias("first_event_ts")))
-    w = Window.partitionBy("user_id").orderBy(F.col("order_date").asc_nulls_last(),
-                                              F.col("order_id").asc())
-    return orders.withColumn("order_number", F.row_number().over(w).cast("long"))
+    return number_within(orders, "user_id",
+                         [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()],
+                         out="order_number")
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
@@ -51,31 +53,30 @@ def scd2_customer_history(lines: DataFrame) -> DataFrame:
     """Type-2 history of each user's email, device and agent: one version per change.
 
     A line opens a new version when its attributes differ from the previous
-    line's (NULL equal to NULL), in (event_ts, mongo_id) order.
+    line's (NULL equal to NULL), in (event_ts, mongo_id) order. Previous and
+    next rows are found on range-partitioned data, so a very active user is
+    split over several tasks.
     """
     base = (lines.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-            .select("user_id", "event_ts", "mongo_id", *ATTRIBUTES))
-    w = Window.partitionBy("user_id").orderBy("event_ts", "mongo_id")
-    attrs = F.struct(*ATTRIBUTES)
-    prev = F.lag(attrs).over(w)
-    changed = F.when(prev.isNull(), F.lit(1)) \
-        .when(~attrs.eqNullSafe(prev), F.lit(1)).otherwise(F.lit(0))
-    marked = base.withColumn("__new", changed)
-    opening = marked.where(F.col("__new") == 1).select(
-        "user_id", "event_ts", "mongo_id", *ATTRIBUTES)
+            .select("user_id", "event_ts", "mongo_id", F.struct(*ATTRIBUTES).alias("attrs")))
+    order = [F.col("event_ts").asc(), F.col("mongo_id").asc()]
+    marked = neighbours_within(base, "user_id", order, ["attrs"])
+    prev = F.col("prev").getField("attrs")
+    opening = marked.where(F.col("prev").isNull() | ~F.col("attrs").eqNullSafe(prev)) \
+        .select("user_id", "event_ts", "mongo_id", "attrs")
     return versions_from_openings(opening)
 
 
 def versions_from_openings(opening: DataFrame) -> DataFrame:
     """Number version-opening rows per user and close each at the next one's start."""
-    w = Window.partitionBy("user_id").orderBy("event_ts", "mongo_id")
-    numbered = opening.select(
-        "user_id", F.row_number().over(w).cast("long").alias("version_no"), *ATTRIBUTES,
+    order = [F.col("event_ts").asc(), F.col("mongo_id").asc()]
+    numbered = number_within(opening, "user_id", order, out="version_no")
+    linked = neighbours_within(numbered, "user_id", order, ["event_ts"])
+    return linked.select(
+        "user_id", "version_no", *[F.col("attrs").getField(a).alias(a) for a in ATTRIBUTES],
         F.col("event_ts").alias("valid_from"),
-        F.lead("event_ts").over(w).alias("valid_to"))
-    return numbered.withColumn("is_current", F.col("valid_to").isNull() &
-                               (F.col("version_no") == F.max("version_no").over(
-                                   Window.partitionBy("user_id"))))
+        F.col("next").getField("event_ts").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"))
 
 
 def _identifiers(events: DataFrame) -> DataFrame:

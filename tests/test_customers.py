@@ -105,3 +105,21 @@ def test_cohort_month_zero_is_full(spark):
            for r in customers.cohort_retention(_lines(spark, rows)).collect()}
     assert out == {("2024-01-01", 0): (2, 2, 1.0), ("2024-01-01", 2): (1, 2, 0.5),
                    ("2024-02-01", 0): (1, 1, 1.0)}
+
+
+def test_numbering_splits_a_hot_key_and_stays_exact(spark):
+    from jewelbox.operators.sequence import neighbours_within, number_within, ordered_blocks
+    rows = [("hot", i) for i in range(2000)] + [(f"k{i % 37}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    blocks = ordered_blocks(df, "k", [F.col("v")], partitions=8)
+    assert blocks.where(F.col("k") == "hot").select("__part").distinct().count() > 1
+    got = {(r.k, r.v): r.n for r in number_within(df, "k", [F.col("v")], "n", 8).collect()}
+    want = {}
+    for k in {k for k, _ in rows}:
+        for n, v in enumerate(sorted(v for kk, v in rows if kk == k), start=1):
+            want[(k, v)] = n
+    assert got == want
+    nb = {(r.k, r.v): (r.prev and r.prev.v, r.next and r.next.v)
+          for r in neighbours_within(df, "k", [F.col("v")], ["v"], 8).collect()}
+    assert nb[("hot", 0)] == (None, 1) and nb[("hot", 1999)] == (1998, None)
+    assert all(nb[("hot", i)] == (i - 1, i + 1) for i in range(1, 1999))
