@@ -154,7 +154,8 @@ def mart_sales_complete(spark, source_dir):
 def write_mart_clustered(spark, source_dir):
     mart = _wh(spark, source_dir).mart_sales_complete
     path = os.path.join(new_run_dir(spark, "mart-clustered"), "mart_sales_clustered")
-    write_clustered(mart, path, ["customer_country", "category"])
+    write_clustered(mart, path, ["customer_country", "category"],
+                    tiebreak=["order_date", "sales_order_item_key"])
     return spark.read.schema(mart.schema).parquet(path)
 
 

@@ -22,10 +22,12 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
                       grain: str = "day", only_present: bool = False) -> str:
     """Store a table partitioned by a date column, one folder per day or month.
 
-    Rows are shuffled by the partition value first so that each task writes
-    whole partitions and each folder gets one file. By default the whole
-    table is replaced; with ``only_present`` only the folders holding rows of
-    ``df`` are replaced (dynamic overwrite) and the others are kept.
+    Rows are rebalanced by the partition value first, so each folder gets
+    few files: adaptive execution packs small days into one task and splits
+    a day that holds a large share of the rows over several tasks (several
+    files in that day's folder) instead of writing it from one task. By
+    default the whole table is replaced; with ``only_present`` only the
+    folders holding rows of ``df`` are replaced (dynamic overwrite).
     """
     part_col = date_col
     if grain == "month":
@@ -33,7 +35,7 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
         df = df.withColumn(part_col, F.trunc(F.col(date_col), "month"))
     elif grain != "day":
         raise ValueError(f"unknown grain {grain!r}")
-    (df.repartition(F.col(part_col))
+    (df.hint("rebalance", part_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic" if only_present else "static")
        .partitionBy(part_col)
@@ -41,16 +43,19 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
     return path
 
 
-def write_clustered(df: DataFrame, path: str, cols: list[str],
+def write_clustered(df: DataFrame, path: str, cols: list[str], tiebreak: list[str] = (),
                     partitions: int | None = None) -> str:
     """Store rows range-partitioned and sorted by ``cols``.
 
     Rows sharing the leading columns land in the same or neighbouring files,
     and Parquet row-group statistics then let filtered reads skip the rest.
+    ``tiebreak`` columns extend the range key so that one very common value
+    of ``cols`` is cut over several consecutive files instead of one.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in cols])
-       .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in cols])
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_last() for c in [*cols, *tiebreak]]
+    (df.repartitionByRange(n, *keys)
+       .sortWithinPartitions(*keys)
        .write.mode("overwrite").parquet(path))
     return path
 
