@@ -19,11 +19,10 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import audits, catalog, customers, geo, quality, reports, staging, star
+from ..operators import audits, catalog, customers, geo, quality, reports, staging
 from ..sources import load_sources
-from ..sources.sinks import write_clustered, write_table
+from ..sources.sinks import publish_view, write_clustered, write_table
 from .warehouse import (BUILD_ORDER, Warehouse, build_warehouse as run_build,
                         new_run_dir, publish_fact_if_valid as publish_fact,
                         rebuild_selected as run_rebuild, store_model)
@@ -77,9 +76,7 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 # staging
 def stage_sales_lines(spark, source_dir):
-    wh = _wh(spark, source_dir)
-    wh.stage_sales_lines.createOrReplaceTempView("stage_sales_lines")
-    return spark.table("stage_sales_lines")
+    return publish_view(_wh(spark, source_dir).stage_sales_lines, "stage_sales_lines")
 
 
 def price_text_parse(spark, source_dir):
@@ -360,9 +357,3 @@ def approx_customers_by_country(spark, source_dir):
 def order_value_quantiles(spark, source_dir):
     return reports.order_value_quantiles(_mart(spark, source_dir))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "annotations", "os", "DataFrame", "SparkSession", "F", "audits", "catalog", "customers", "geo",
-    "quality", "reports", "staging", "star", "load_sources", "write_clustered", "write_table",
-    "BUILD_ORDER", "Warehouse", "run_build", "new_run_dir", "publish_fact", "run_rebuild",
-    "store_model", "cached_property", "SnapshotWarehouse", "forget")]

@@ -119,3 +119,17 @@ def test_calendar_weekday_numbering(spark):
     row = dim_date(spark).where(F.col("date_key") == "20200105").first()
     assert row.day_of_week == 1 and row.is_weekend and row.day_name == "Sunday"
     assert dim_date(spark).agg(F.max("date_day")).first()[0] == dt.date(2030, 12, 30)
+
+
+def test_rate_seed_reads_from_csv(spark, scratch):
+    import os
+    from jewelbox.operators.dimensions import dim_currency_rate
+    from jewelbox.sources import read_currency_rates
+    path = os.path.join(scratch, "rates.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("currency_code,currency_name,exchange_rate_to_usd,effective_date\n"
+                "EUR,Euro,1.090000000,2024-01-01\nCHF,Swiss Franc,1.12,2024-01-01\n")
+    rows = dim_currency_rate(read_currency_rates(spark, path)).orderBy("currency_code").collect()
+    assert [(r.currency_code, r.exchange_rate_to_usd, r.effective_date) for r in rows] == [
+        ("CHF", Decimal("1.120000000"), dt.date(2024, 1, 1)),
+        ("EUR", Decimal("1.090000000"), dt.date(2024, 1, 1))]
