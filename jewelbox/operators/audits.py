@@ -123,3 +123,27 @@ def warehouse_profile(fact: DataFrame, dim_product: DataFrame, dim_customer: Dat
     return one.agg(*[F.max(col).alias(col) for col in cols]).select(
         "total_lines", "total_orders", "products", "customers", "stores",
         "countries", "currencies", "calendar_start", "calendar_end")
+
+
+# Event types of the shop's purchase path, in funnel order.
+FUNNEL_STEPS = ("view_product_detail", "add_to_cart_action", "checkout", "checkout_success")
+
+
+def checkout_funnel(events: DataFrame) -> DataFrame:
+    """Distinct devices reaching each purchase step, per store and UTC event day.
+
+    Events are first reduced to distinct (store, day, step, device) tuples, so
+    the counts are one grouped count over a pivot instead of four distinct
+    aggregates over every event. ``conversion`` is buyers / viewers.
+    """
+    steps = (events.where(F.col("device_id").isNotNull() & F.col("collection").isin(*FUNNEL_STEPS))
+             .select("store_id", utc_date("time_stamp").alias("event_date"),
+                     F.col("collection").alias("step"), "device_id")
+             .distinct())
+    counts = steps.groupBy("store_id", "event_date").pivot("step", list(FUNNEL_STEPS)).count()
+    names = {"view_product_detail": "viewers", "add_to_cart_action": "carters",
+             "checkout": "checkouts", "checkout_success": "buyers"}
+    cols = [F.coalesce(F.col(s), F.lit(0)).cast("long").alias(n) for s, n in names.items()]
+    out = counts.select("store_id", "event_date", *cols)
+    return out.withColumn("conversion", F.try_divide(F.col("buyers").cast("double"),
+                                                     F.col("viewers").cast("double")))

@@ -175,3 +175,23 @@ def market_penetration(events: DataFrame, stg_ips: DataFrame, mart: DataFrame) -
         F.try_divide(F.coalesce("customers", F.lit(0)).cast("double"),
                      total.cast("double")).alias("customer_share"))
 
+
+
+def repeat_purchase_rate(lines: DataFrame, windows=(30, 90, 365)) -> DataFrame:
+    """Share of each first-order month's customers who order again within N days.
+
+    Orders are numbered per customer (``order_sequence``); a customer repeats
+    within N days when their second order is dated at most N days after the
+    first. Customers whose first order has no date are left out.
+    """
+    seq = order_sequence(lines).where(F.col("order_number") <= 2)
+    per_user = (seq.groupBy("user_id")
+                .agg(F.min(F.when(F.col("order_number") == 1, F.col("order_date"))).alias("first"),
+                     F.min(F.when(F.col("order_number") == 2, F.col("order_date"))).alias("second"))
+                .where(F.col("first").isNotNull()))
+    gap = F.datediff("second", "first")
+    aggs = [F.count(F.lit(1)).alias("customers")]
+    aggs += [F.count_if(gap <= n).alias(f"repeat_{n}d") for n in windows]
+    out = per_user.groupBy(F.trunc("first", "month").alias("cohort_month")).agg(*aggs)
+    rates = [(F.col(f"repeat_{n}d") / F.col("customers")).alias(f"repeat_{n}d_rate") for n in windows]
+    return out.select("cohort_month", "customers", *[f"repeat_{n}d" for n in windows], *rates)

@@ -357,3 +357,11 @@ def approx_customers_by_country(spark, source_dir):
 def order_value_quantiles(spark, source_dir):
     return reports.order_value_quantiles(_mart(spark, source_dir))
 
+
+
+def checkout_funnel(spark, source_dir):
+    return audits.checkout_funnel(load_sources(spark, source_dir).tracking_events)
+
+
+def repeat_purchase_rate(spark, source_dir):
+    return customers.repeat_purchase_rate(_wh(spark, source_dir).stage_sales_lines)

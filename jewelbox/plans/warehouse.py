@@ -295,6 +295,3 @@ def publish_fact_if_valid(wh: Warehouse, path: str) -> DataFrame:
         [(verdict.errors, verdict.warnings, verdict.errors == 0)],
         "error_checks_failed long, warn_checks_failed long, written boolean")
 
-
-def with_lineage_columns(df: DataFrame) -> DataFrame:
-    return df.select(*staging.STAGED_COLUMNS, *[F.col(c) for c in LINE_LINEAGE])
