@@ -37,15 +37,22 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def ratio_2dp(num: Column | str, den: Column | str, scale_by: int = 1) -> Column:
-    """Exact decimal ratio rounded half away from zero to 2 places, as a double."""
+def ratio_2dp(num: Column | str, den: Column | str, scale_by: int = 1,
+              whole_den: bool = True) -> Column:
+    """Exact decimal ratio rounded half away from zero to 2 places, as a double.
+
+    The operand types are narrowed so that Spark keeps 9 decimals in the
+    quotient before the final rounding: a whole-number denominator (a count,
+    or units) is read as decimal(20,0), an amount as decimal(29,9).
+    """
     num = F.col(num) if isinstance(num, str) else num
     den = F.col(den) if isinstance(den, str) else den
-    num = num.cast("decimal(38,9)")
+    num_type = "decimal(38,9)" if whole_den else "decimal(29,9)"
+    den_type = "decimal(20,0)" if whole_den else "decimal(29,9)"
+    num = num.try_cast(num_type)
     if scale_by != 1:
-        num = num * F.lit(scale_by).cast("decimal(5,0)")
-    q = F.try_divide(num, den.cast("decimal(38,9)"))
-    return F.round(q, 2).cast("double")
+        num = (num * F.lit(scale_by).cast("decimal(5,0)")).try_cast(num_type)
+    return F.round(F.try_divide(num, den.try_cast(den_type)), 2).cast("double")
 
 
 def revenue_kpis(mart: DataFrame) -> DataFrame:
@@ -77,9 +84,9 @@ def quarterly_yoy(mart: DataFrame) -> DataFrame:
     w = Window.partitionBy("order_quarter").orderBy(F.col("order_year").asc_nulls_last())
     prev = F.when(F.col("order_year").isNotNull(), F.lag("revenue").over(w))
     q = q.withColumn("prev_year_revenue", prev)
-    growth = F.when(F.col("prev_year_revenue") != 0, F.round(
-        F.try_divide((F.col("revenue") - F.col("prev_year_revenue")) * F.lit(100).cast("decimal(3,0)"),
-                     F.col("prev_year_revenue")), 2).cast("double"))
+    growth = F.when(F.col("prev_year_revenue") != 0, ratio_2dp(
+        F.col("revenue") - F.col("prev_year_revenue"), F.col("prev_year_revenue"),
+        scale_by=100, whole_den=False))
     return (q.select("order_year", "order_quarter", "revenue", "prev_year_revenue",
                      growth.alias("yoy_growth_pct"))
             .orderBy(F.col("order_year").asc_nulls_last(), F.col("order_quarter").asc_nulls_last()))
@@ -165,7 +172,8 @@ def country_revenue_share(mart: DataFrame, k: int = 20) -> DataFrame:
     total = F.sum("revenue").over(Window.partitionBy())
     return (per.select("customer_country", "orders", "customers", "revenue",
                        ratio_2dp("revenue", "orders").alias("aov"),
-                       ratio_2dp(F.col("revenue"), total, scale_by=100).alias("revenue_share_pct"))
+                       ratio_2dp(F.col("revenue"), total, scale_by=100, whole_den=False)
+                       .alias("revenue_share_pct"))
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_country").asc_nulls_last())
             .limit(k))
 
@@ -287,9 +295,9 @@ def revenue_by_currency(mart: DataFrame) -> DataFrame:
     """Paid revenue per transaction currency, original and USD, flagging missing rates."""
     return (paid(mart).groupBy("currency_code")
             .agg(F.count(F.lit(1)).alias("lines"), orders_count().alias("orders"),
-                 F.sum(F.round(F.col("price_original").cast("decimal(22,2)")
-                               * F.col("quantity").cast("decimal(15,0)"), 9)
-                       .cast("decimal(38,9)")).alias("revenue_original"),
+                 F.sum((F.col("price_original").cast("decimal(22,2)")
+                        * F.col("quantity").cast("decimal(20,0)")).cast("decimal(38,9)"))
+                 .alias("revenue_original"),
                  F.sum("line_total_usd").alias("revenue_usd"),
                  F.bool_or(F.col("exchange_rate_to_usd").isNotNull()).alias("has_rate")))
 

@@ -66,7 +66,7 @@ def _key(row):
     out = []
     for v in row:
         if isinstance(v, float):
-            out.append((2, "" if math.isnan(v) else f"{v:.4g}"))
+            out.append((2, "" if math.isnan(v) else f"{v:.9g}"))
         else:
             out.append((v is None, str(v)))
     return tuple(out)
