@@ -6,8 +6,8 @@ result as a DataFrame. Jobs whose purpose is to store a table write it to a
 fresh folder under the shared checkpoint folder and return it as read back.
 
 Jobs of one session over one folder share a ``SnapshotWarehouse``: its
-plans are built once, and the two models most jobs read (the staged lines
-and the mart) are materialized once as Parquet in the shared checkpoint
+plans are built once, and the models most jobs read (the staged lines, the
+fact and the mart) are materialized once as Parquet in the shared checkpoint
 folder, so a session of reports reads the stored mart the way a dashboard
 would instead of re-deriving it from raw events every time. Call
 ``forget(spark, source_dir)`` after the folder's tables change.
@@ -32,7 +32,7 @@ _SESSION_WAREHOUSES: dict[tuple[str, str], "SnapshotWarehouse"] = {}
 
 
 class SnapshotWarehouse(Warehouse):
-    """A warehouse whose staged lines and mart are stored once, on first use."""
+    """A warehouse whose staged lines, fact and mart are stored once, on first use."""
 
     def _snapshot(self, name: str, df: DataFrame, order_by: str | None = None) -> DataFrame:
         path = os.path.join(new_run_dir(self.spark, f"snapshot-{name}"), name)
@@ -44,6 +44,10 @@ class SnapshotWarehouse(Warehouse):
     def lines(self) -> DataFrame:
         return self._snapshot("staged_lines", super().lines)
 
+    @cached_property
+    def fact_sales_lines(self) -> DataFrame:
+        return self._snapshot("fact", Warehouse.fact_sales_lines.func(self))
+
     @cached_property
     def mart_sales_complete(self) -> DataFrame:
         mart = Warehouse.mart_sales_complete.func(self)
