@@ -16,7 +16,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import catalog, dimensions, geo, quality, staging, star
 from ..session import work_dir
