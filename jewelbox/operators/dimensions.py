@@ -55,9 +55,8 @@ def dim_product(stg_products: DataFrame) -> DataFrame:
     )
 
 
-def latest_attributes(lines: DataFrame, key: str, cols: list[str],
-                      ts: str = "event_ts", tiebreak: str = "mongo_id") -> list:
-    """Aggregates taking ``cols`` together from each key's newest line.
+def latest_attributes(cols: list[str], ts: str = "event_ts", tiebreak: str = "mongo_id") -> list:
+    """Aggregates taking ``cols`` together from each group's newest line.
 
     Newest is the greatest ``ts`` (NULL oldest), ties to the greatest
     ``tiebreak``. A NULL on the newest line stays NULL. ``max_by`` is one
@@ -82,7 +81,7 @@ def dim_customer(lines: DataFrame) -> DataFrame:
     attrs = ["email", "device_id", "user_agent"]
     return (lines.where(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(F.struct(*latest_attributes(lines, "user_id", attrs)).alias("__a"),
+            .agg(F.struct(*latest_attributes(attrs)).alias("__a"),
                  F.min("order_date").alias("first_order_date"),
                  F.count_distinct("order_id").alias("total_orders"))
             .select("user_id", *[F.col(f"__a.{c}").alias(c) for c in attrs],
