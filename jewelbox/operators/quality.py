@@ -201,7 +201,7 @@ def violation_counts(tables: dict[str, DataFrame], checks: list[Check],
         if aggs:
             row = df.agg(*aggs)
             parts.append(row.select(F.explode(F.map_from_arrays(
-                F.array(*[F.lit(_slot(a, slot_of_count, table)) for a in row.columns]),
+                F.array(*[F.lit(_slot(a)) for a in row.columns]),
                 F.array(*[F.col(a).cast("long") for a in row.columns]))).alias("slot", "n")))
         for i in idxs:
             c = checks[i]
@@ -229,7 +229,8 @@ def violation_counts(tables: dict[str, DataFrame], checks: list[Check],
     return out
 
 
-def _slot(alias: str, slot_of_count: dict, table: str) -> int:
+def _slot(alias: str) -> int:
+    """Slot of an aggregate column: ``c<i>`` is check i, ``n<j>`` the j-th row count."""
     return -int(alias[1:]) if alias.startswith("n") else int(alias[1:])
 
 
