@@ -96,3 +96,22 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
                           src.domain_countries)).mart_sales_complete \
         .agg(F.sum("line_total_usd"), F.count("*")).first()
     assert a == b
+
+
+def test_staging_filters_and_columns_reach_the_scan(spark, small_dir):
+    from jewelbox.operators.staging import stage_sales_lines
+    events = load_sources(spark, small_dir).tracking_events
+    plan = stage_sales_lines(events).select("order_id", "price_original") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(collection,checkout_success)" in plan and "IsNotNull(order_id)" in plan
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "user_agent" not in scan and "referrer_url" not in scan
+
+
+def test_reports_join_only_the_dimensions_they_read(spark, small_dir):
+    from jewelbox.operators.reports import monthly_revenue
+    mart = Warehouse(load_sources(spark, small_dir)).mart_sales_complete
+    report = monthly_revenue(mart)._jdf.queryExecution().optimizedPlan().toString()
+    full = mart._jdf.queryExecution().optimizedPlan().toString()
+    # Monthly revenue needs only the rate lookup and the calendar.
+    assert report.count("Join") == 2 and full.count("Join") > 6
