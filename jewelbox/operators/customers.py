@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import materialize
+from .components import connected_components
 from .sequence import neighbours_within, number_within
 from ..sources.readers import spread
 
@@ -90,55 +91,20 @@ def _identifiers(events: DataFrame) -> DataFrame:
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
-    """Undirected links between identifiers seen on the same event, as (src, dst) both ways.
+    """Links between identifiers seen on the same event, as (src, dst).
 
     Each event links its identifiers to their smallest one, which connects
-    them all with at most two edges per event; both directions come out of
-    one pass over the events.
+    them all with at most two edges per event.
     """
-    ids = _identifiers(events).select(F.explode("ids").alias("node"),
-                                      F.array_min("ids").alias("hub"))
-    both = F.array(F.struct(F.col("node").alias("src"), F.col("hub").alias("dst")),
-                   F.struct(F.col("hub").alias("src"), F.col("node").alias("dst")))
-    return ids.select(F.inline(both)).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label each node with the smallest node of its connected component.
-
-    Min-label propagation over the edges alternates with pointer jumping
-    (each node adopts its label's label), which roughly halves path lengths
-    per round. ``edges`` is read once per round, so pass a stored table.
-    Every round's labels are written to the shared checkpoint
-    folder and read back, so lineage stays one round long, each round is
-    computed once, and the convergence test is a scan of stored flags.
-    """
-    labels = materialize(
-        edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("__m"))
-        .select("node", F.least("__m", "node").alias("label")), "cc-labels")
-    for _ in range(max_rounds):
-        spread = (edges.join(labels, edges["src"] == labels["node"])
-                  .select(F.col("dst").alias("node"), F.col("label").alias("cand"),
-                          F.lit(None).cast("string").alias("old")))
-        own = labels.select("node", F.col("label").alias("cand"), F.col("label").alias("old"))
-        merged = (own.unionByName(spread).groupBy("node")
-                  .agg(F.min("cand").alias("label"), F.max("old").alias("old")))
-        jump = merged.select(F.col("node").alias("__n"), F.col("label").alias("__l"))
-        hopped = (merged.join(jump, merged["label"] == jump["__n"], "left")
-                  .select("node", F.least("label", F.coalesce("__l", "label")).alias("label"),
-                          "old"))
-        hopped = materialize(hopped.withColumn("changed", F.col("label") != F.col("old")),
-                             "cc-labels")
-        labels = hopped.select("node", "label")
-        if hopped.where("changed").limit(1).count() == 0:
-            break
-    return labels
+    return (_identifiers(events)
+            .select(F.explode("ids").alias("src"), F.array_min("ids").alias("dst")).distinct())
 
 
 def customer_identity_clusters(events: DataFrame) -> DataFrame:
     """Identity clusters of device ids, account ids and emails seen together on events."""
-    labels = connected_components(materialize(identity_edges(events), "identity-edges"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labels = materialize(connected_components(identity_edges(events)), "identity-labels")
+    sizes = materialize(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")),
+                        "identity-sizes")
     out = labels.join(sizes, "label")
     kind = F.substring_index("node", ":", 1)
     return out.select(kind.alias("id_type"),

@@ -1,7 +1,6 @@
 """Customer analytics checked against brute-force Python versions."""
 
 import datetime as dt
-import random
 
 from pyspark.sql import functions as F
 
@@ -10,36 +9,6 @@ from jewelbox.operators import customers, staging
 from jewelbox.sources import schemas
 
 
-def _union_find(pairs):
-    parent = {}
-
-    def find(x):
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in pairs:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    return {x: find(x) for x in parent}
-
-
-def test_connected_components_match_union_find(spark):
-    rng = random.Random(7)
-    nodes = [f"n{i:03d}" for i in range(120)]
-    pairs = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(90)]
-    chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(40)]  # a long path
-    pairs += chain + [(n, n) for n in nodes[:5]]
-    both = pairs + [(b, a) for a, b in pairs]
-    edges = spark.createDataFrame(both, "src string, dst string").distinct()
-    got = {r.node: r.label for r in customers.connected_components(edges).collect()}
-    want = _union_find(pairs)
-    assert got == {n: want[n] for n in got} and set(got) == set(want)
-
-
 def test_identity_clusters_link_devices_accounts_and_emails(spark):
     # Made-up identifiers.
     rows = [("m1", None, "dA", "acc1", " Ann@X.example ", None, None, 1, "view", None, None, None, None),
