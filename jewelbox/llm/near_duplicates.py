@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from jewelbox.llm.key_filter import key_filter
 from jewelbox.llm.shingles import shingle_sets, signatures
 from jewelbox.operators.components import connected_components
 from jewelbox.session import materialize
@@ -207,7 +208,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     sized = clusters.join(signed.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     weights = materialize(sized.groupBy("label").agg(F.sum("n_shingles").alias("weight")), "minhash-weights")
     members = materialize(clusters.join(weights, "label"), "minhash-members")
-    texts = members.join(docs, members["node"] == docs["doc_id"]).select(
+    grouped = docs.where(key_filter(members, "node")(F.col("doc_id")))
+    texts = members.join(grouped, members["node"] == grouped["doc_id"]).select(
         F.col("label").alias("cluster"), F.col("node").alias("doc"), "text", "weight")
     celled = _in_cells(texts, F.ceil(F.col("weight") / BLOCK_SHINGLES), "doc")
     links = (celled.select("cluster", "cell", "doc", "text")
