@@ -33,3 +33,9 @@ def key_filter(keys: DataFrame, column: str) -> Callable[[Column], Column]:
         return pd.Series((shared.value[at >> 6] >> (at & 63) & 1).astype(bool))
 
     return lambda key: marked(F.pmod(F.xxhash64(key), F.lit(BITS)))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose ``column`` is not among ``keys[column]``; only rows that may be are shuffled."""
+    maybe = F.coalesce(key_filter(keys, column)(F.col(column)), F.lit(False))
+    return rows.where(~maybe).unionByName(rows.where(maybe).join(keys.select(column), column, "left_anti"))

@@ -7,10 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jewelbox.llm.decontamination import contamination
+from jewelbox.llm.labelled import fold
 from jewelbox.llm.line_dedup import drop_repeated_lines
 from jewelbox.llm.mixing import mix
 from jewelbox.llm.near_duplicates import near_duplicates
 from jewelbox.llm.nearest import nearest_neighbours
+from jewelbox.llm.quality import quality_scores
+from jewelbox.llm.secrets import find_secrets
+from jewelbox.llm.toxicity import toxicity_scores
 from jewelbox.llm.url_rules import COMMON_PATTERNS, judge_urls
 from jewelbox.llm.warc import read_records, write_archives
 from jewelbox.session import work_dir
@@ -42,6 +46,25 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target"), "taken")
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates for credentials in all documents, and which of them are secrets."""
+    return find_secrets(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from three of four folds of the labels."""
+    held_out = fold(F.col("doc_id"), 4) == 2
+    scored = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from four of five folds of the labels."""
+    held_out = fold(F.col("doc_id"), 5) == 0
+    scored = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to WARC archives in the checkpoint folder and read back."""
     target = f"{work_dir(spark)}/warc-{uuid.uuid4().hex[:12]}"

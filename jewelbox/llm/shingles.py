@@ -43,19 +43,23 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _hash_runs(tokens: list[bytes], first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hash of tokens first[i]..last[i] joined by spaces, for every i.
+def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from starts[i] to ends[i], for every i.
 
     One running sum of byte values times powers of a radix gives the hash of
     any span as a difference, scaled back by the span's start.
     """
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_BYTE[text] * _power_table(_RADIX, len(text)), out=sums[1:])
+    return _mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(text) + 1)[starts])
+
+
+def _hash_runs(tokens: list[bytes], first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of tokens first[i]..last[i] joined by spaces, for every i."""
     text = np.frombuffer(b" ".join(tokens) + b" ", np.uint8)
     ends = np.flatnonzero(text == 32)
     starts = np.concatenate(([0], ends[:-1] + 1))
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(_BYTE[text] * _power_table(_RADIX, len(text)), out=sums[1:])
-    begin = starts[first]
-    return _mix((sums[ends[last]] - sums[begin]) * _power_table(_INVERSE, len(text))[begin])
+    return span_hashes(text, starts[first], ends[last])
 
 
 def shingle_sets(texts, width: int) -> Iterator[np.ndarray]:
