@@ -93,6 +93,7 @@ class Network:
             self.p |= {f"in_{side}": draw(WIDTH, 3 * STATE, scale=WIDTH ** -0.5), f"add_{side}": np.zeros(3 * STATE, np.float32),
                        f"state_{side}": draw(STATE, 3 * STATE, scale=STATE ** -0.5)}
         self.scale, self.many, self.shift = 1.0, 0.0, 0.0  # from the highest window to the chance for a text
+        self.lowest = -8.0  # stands for the windows of a text without words
 
     def vectors(self, words: Words) -> np.ndarray:
         total = np.zeros((len(words.whole) + 1, WIDTH), np.float32)
@@ -172,7 +173,7 @@ class Network:
         out["parts"] = _gathered(words.parts, shares, BUCKETS)
         return out
 
-    def fit(self, texts, labels: np.ndarray, rounds: int = 6, seed: int = 5) -> Network:
+    def fit(self, texts, labels: np.ndarray, steps: int = 100, seed: int = 5) -> Network:
         """Fit on documents' labels: a toxic text is judged by its highest window, a clean one by windows drawn from all."""
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(labels))
@@ -180,24 +181,22 @@ class Network:
         known = self._lean(batches)
         m = {k: np.zeros_like(v) for k, v in self.p.items()}
         v = {k: np.zeros_like(v) for k, v in self.p.items()}
-        n = 0
-        for epoch in range(rounds):
-            for b in rng.permutation(len(batches)):
-                words, y = batches[b]
-                toxic = y[words.text] == 1
-                chance = self.read(words) + rng.gumbel(size=len(toxic)) * (2 if epoch < 1 else 0.1)
-                top = pd.Series(chance).groupby(words.text).idxmax().to_numpy()
-                clean = np.flatnonzero(~toxic)
-                hard = clean[np.argsort(-chance[clean])[:100]]
-                rows = np.unique(np.concatenate((top, hard, rng.permutation(clean)[:200])))
-                own = y[words.text[rows]]
-                weight = np.where(own == 1, 0.5 / max(1, own.sum()), 0.5 / max(1, (own == 0).sum()))
-                n += 1
-                for k, slope in self.slopes(words, rows, own, weight).items():
-                    m[k] = 0.9 * m[k] + 0.1 * slope
-                    v[k] = 0.99 * v[k] + 0.01 * slope ** 2
-                    step = m[k] / (1 - 0.9 ** n) / (np.sqrt(v[k] / (1 - 0.99 ** n)) + 1e-6)
-                    self.p[k] = self.p[k] * (1 - 1e-4) - np.float32(0.01) * (step * known.get(k, 1)).astype(np.float32)
+        for n in range(1, steps + 1):
+            words, y = batches[(n - 1) % len(batches)]
+            toxic = y[words.text] == 1
+            # the first time round any window of a toxic text may be taken for the toxic one
+            chance = self.read(words) + rng.gumbel(size=len(toxic)) * (2 if n <= len(batches) else 0.1)
+            top = pd.Series(chance).groupby(words.text).idxmax().to_numpy()
+            clean = np.flatnonzero(~toxic)
+            hard = clean[np.argsort(-chance[clean])[:100]]
+            rows = np.unique(np.concatenate((top, hard, rng.permutation(clean)[:200])))
+            own = y[words.text[rows]]
+            weight = np.where(own == 1, 0.5 / max(1, own.sum()), 0.5 / max(1, (own == 0).sum()))
+            for k, slope in self.slopes(words, rows, own, weight).items():
+                m[k] = 0.9 * m[k] + 0.1 * slope
+                v[k] = 0.99 * v[k] + 0.01 * slope ** 2
+                step = m[k] / (1 - 0.9 ** n) / (np.sqrt(v[k] / (1 - 0.99 ** n)) + 1e-6)
+                self.p[k] = self.p[k] * (1 - 1e-4) - np.float32(0.01) * (step * known.get(k, 1)).astype(np.float32)
         return self
 
     def _lean(self, batches: list[tuple[Words, np.ndarray]]) -> dict[str, np.ndarray]:
@@ -231,6 +230,7 @@ class Network:
     def calibrate(self, texts, labels: np.ndarray, weight: np.ndarray) -> Network:
         """Logistic regression of labels on the highest window and the number of windows."""
         top, many = self._highest(texts)
+        self.lowest = top.min()
         x, w = np.stack([top, many, np.ones(len(top))], axis=1), np.array([1.0, 0.0, 0.0])
         for _ in range(25):
             p = _sigmoid(x @ w)
@@ -243,7 +243,7 @@ class Network:
     def _highest(self, texts) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
         top = np.full(len(texts), -np.inf)
-        np.maximum.at(top, words.text, self.read(words))
+        np.maximum.at(top, words.text, np.where(words.windows.any(axis=1), self.read(words), self.lowest))
         return top, np.log(np.bincount(words.text))
 
     def score(self, texts) -> np.ndarray:
@@ -258,8 +258,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, held_out: Column, p
     class (labels: doc_id, toxic), drawn by hash from the rows where
     ``held_out``, a condition on labels, is false. A fifth of them turns its
     output into chances, weighted to the share of toxic rows among the labels.
-    Only the text counts, all of its windows included. A null text is scored
-    as an empty one. Without labelled rows of both classes every score is 0.5.
+    Only the text counts, all of its windows included. A null text, or
+    one without words, is scored like the least toxic text of the sample. Without labelled rows of both classes every score is 0.5.
     A column named score is replaced.
     """
     sample = labelled_sample(documents, labels, "toxic", held_out, per_class, longest=LONGEST)
