@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from jewelbox.llm.batches import in_small_batches
 from jewelbox.session import materialize
 
 BLOCK = 8
 LANE = 2048  # bytes of text each side-by-side search covers
-SEARCH_BYTES = 1 << 22
+SEARCH_BYTES = 1 << 20
 PART_BYTES = 1 << 24  # benchmark text whose tables are held at a time
 
 # digits, lower-cased letters and all bytes of non-ASCII characters make up words
@@ -178,7 +179,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, width: int = 10) -
     items = (benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
              .where(F.col("item_id").isNotNull() & F.col("text").isNotNull()))
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
-    found = documents.drop("n_words", "n_hit", "items").withColumn("__found", F.lit(None).cast(
+    found = in_small_batches(documents).drop("n_words", "n_hit", "items").withColumn("__found", F.lit(None).cast(
         "struct<n_words:long,starts:array<int>,ends:array<int>,items:array<string>>"))
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()

@@ -19,6 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from jewelbox.llm.batches import in_small_batches
 from jewelbox.llm.key_filter import key_filter
 from jewelbox.session import materialize
 
@@ -149,7 +150,7 @@ def drop_repeated_lines(documents: DataFrame, shortest: int = 10) -> DataFrame:
     without doc_id keep all lines and claim none; rows that share a doc_id
     count as one document and lose the lines of an earlier one.
     """
-    docs = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = in_small_batches(documents).where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("string").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_repeat_filter(docs, shortest))
     suspects = materialize(docs.mapInPandas(lambda b: _suspects(b, shared.value, shortest),
                                             "doc_id long, line_key binary"), "line-suspects")

@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from jewelbox.llm.batches import in_small_batches
 from jewelbox.llm.key_filter import key_filter
 from jewelbox.llm.shingles import shingle_sets, signatures
 from jewelbox.operators.components import connected_components
@@ -199,7 +200,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     linked with nothing; a row without doc_id is kept, with a null component.
     Rows that repeat a doc_id are judged by their own texts.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = materialize(docs.mapInPandas(
         lambda batches: _signed(batches, width),
         "doc_id long, n_shingles long, set_key binary, signature array<long>, marks binary"), "minhash-signatures")

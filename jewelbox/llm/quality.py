@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from jewelbox.llm.batches import in_small_batches, text_groups
 from jewelbox.llm.labelled import labelled_sample
 from jewelbox.llm.shingles import span_hashes
 
 PER_CLASS = 1000  # labelled documents of each class that the model is fitted on
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 19
 
 _PLAIN = b".,;:'\"()-"
 _KIND = np.array([0 if c in b" \t\n\r\x0b\x0c" else 1 if 65 <= c <= 90 else 2 if 97 <= c <= 122 or c >= 128 else
@@ -133,19 +134,6 @@ class LineField:
         return np.bincount(doc, weight * self.marginals(x, doc)[0][1]) / np.bincount(doc, weight)
 
 
-def text_groups(texts, most: int) -> Iterator[list]:
-    """Consecutive texts of about ``most`` characters together."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text or "")
-        if size > most:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def quality_scores(documents: DataFrame, labels: DataFrame, held_out: Column, per_class: int = PER_CLASS) -> DataFrame:
     """Every row of ``documents`` with ``score``, the chance (0 to 1) that its quality label is 1.
 
@@ -166,4 +154,4 @@ def quality_scores(documents: DataFrame, labels: DataFrame, held_out: Column, pe
             parts = [field.score(group) for group in text_groups(texts, BATCH_BYTES)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
-    return documents.withColumn("score", score(F.col("text").cast("string")))
+    return in_small_batches(documents).withColumn("score", score(F.col("text").cast("string")))

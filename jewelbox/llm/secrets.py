@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from jewelbox.llm.batches import in_small_batches
 from jewelbox.session import materialize
 
 PER_CLASS = 3000  # labelled findings of each class that the forest is fitted on
@@ -148,7 +149,7 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, per_cl
     score is that class, and 0 without any.
     """
     found = materialize(
-        documents.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        in_small_batches(documents).where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .mapInPandas(_candidates, "doc_id long, start long, value string, before string, after string"), "candidates")
     known = (known_findings(found) if labelled is None else labelled).select("value", "before", "after", F.col("y").cast("int"))
     sample = pd.concat([known.where(F.col("y") == y).orderBy(F.xxhash64("value", "before"), "value", "before", "after")

@@ -15,9 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from jewelbox.llm.batches import in_small_batches, text_groups
 from jewelbox.llm.decontamination import plain_words
 from jewelbox.llm.labelled import labelled_sample
-from jewelbox.llm.quality import text_groups
 from jewelbox.llm.shingles import span_hashes
 
 LONGEST = 10_000  # bytes of a text used for fitting
@@ -26,7 +26,7 @@ WINDOW, STRIDE = 32, 24  # words of a window, and from one window's start to the
 BUCKETS = 1 << 16  # vectors for words, and as many for character sequences
 WIDTH, STATE = 12, 12
 SEQUENCES = (4, 5)  # bytes of a character sequence; a word's ends count as spaces
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 19
 TOGETHER = 4096  # windows read side by side
 
 
@@ -281,4 +281,4 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, held_out: Column, p
             parts = [network.score(group) for group in text_groups(batch, BATCH_CHARS)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
-    return documents.withColumn("score", score(F.col("text").cast("string")))
+    return in_small_batches(documents).withColumn("score", score(F.col("text").cast("string")))

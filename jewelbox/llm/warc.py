@@ -17,6 +17,7 @@ import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
+from jewelbox.llm.batches import in_small_batches
 from jewelbox.llm.key_filter import key_filter
 from jewelbox.session import materialize
 
@@ -84,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, smallest: int = 1000, date: st
     path that every executor reaches; ``date`` stands in every record.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+    rows = in_small_batches(pages).select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         html.alias("html"), F.sha1(html).alias("digest"))
     holders = materialize(rows.where(F.octet_length("html") >= smallest).groupBy("digest")
                           .agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n"))
