@@ -13,6 +13,7 @@ import heapq
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from jewelbox.session import materialize
 
@@ -126,24 +127,31 @@ def mix(documents: DataFrame, sources: Column, weights=WEIGHTS, share: float = 1
     full = [r for r in patterns if r.words]
     used = dict(zip([r["__pattern"] for r in full],
                     route([(tuple(r.members), r.words) for r in full], {s: round(t) for s, t in targets.items()}, most)))
-    plan = documents.sparkSession.createDataFrame(
-        [(r["__pattern"], used.get(r["__pattern"], 0) // max(1, r.words), used.get(r["__pattern"], 0) % max(1, r.words),
-          [sizes[s] for s in r.members], [float(targets[s]) for s in r.members]) for r in patterns],
-        "__pattern string, __times long, __rest long, source_sizes array<long>, targets array<double>")
+    rests = documents.sparkSession.createDataFrame(
+        [(r["__pattern"], used[r["__pattern"]] % r.words) for r in full], "__pattern string, __rest long")
 
     # where the rest of each pattern ends: first the slice, then the document in it
     in_order = Window.partitionBy("__pattern").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     last = (slices.withColumn("before", F.coalesce(F.sum("words").over(in_order), F.lit(0)))
-            .join(plan, "__pattern").where("before < __rest and __rest <= before + words")
+            .join(rests, "__pattern").where("before < __rest and __rest <= before + words")
             .select("__pattern", "slice", "before", "__rest"))
     within = Window.partitionBy("__pattern").orderBy("__place").rowsBetween(Window.unboundedPreceding, -1)
     cut = (narrow.select("__pattern", "__place", "__size", "__place.slice").join(last, ["__pattern", "slice"])
            .withColumn("before", F.col("before") + F.coalesce(F.sum("__size").over(within), F.lit(0)))
            .where("before < __rest and __rest <= before + __size")
-           .select("__pattern", F.col("__place").alias("__cut"), (F.col("__rest") - F.col("before")).alias("__part")))
-    rest = (F.when(F.col("__place") < F.col("__cut"), F.col("__size"))
-            .when(F.col("__place") == F.col("__cut"), F.col("__part")).otherwise(0))
-    return (sized.join(plan.join(cut, "__pattern", "left"), "__pattern")
+           .groupBy("__pattern").agg(F.min(F.struct("__place", (F.col("__rest") - F.col("before")).alias("part"))).alias("cut")))
+    cuts = {r["__pattern"]: r.cut for r in cut.collect()}
+
+    place = narrow.schema["__place"].dataType
+    plan = documents.sparkSession.createDataFrame(
+        [(r["__pattern"], used.get(r["__pattern"], 0) // max(1, r.words), cuts.get(r["__pattern"]),
+          [sizes[s] for s in r.members], [float(targets[s]) for s in r.members]) for r in patterns],
+        StructType([StructField("__pattern", StringType()), StructField("__times", LongType()),
+                    StructField("__cut", StructType([StructField("place", place), StructField("part", LongType())])),
+                    StructField("source_sizes", ArrayType(LongType())), StructField("targets", ArrayType(DoubleType()))]))
+    rest = (F.when(F.col("__place") < F.col("__cut.place"), F.col("__size"))
+            .when(F.col("__place") == F.col("__cut.place"), F.col("__cut.part")).otherwise(0))
+    return (sized.join(F.broadcast(plan), "__pattern")  # a row per pattern, as the driver has held already
             .withColumn("taken", F.col("__times") * F.col("__size") + rest)
             .withColumnsRenamed({"__size": "size", "__members": "mixed_sources"})
-            .drop("__pattern", "__place", "__times", "__rest", "__cut", "__part"))
+            .drop("__pattern", "__place", "__times", "__cut"))
