@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 # Texts that stand for a price of zero although they hold no digits.
 FREE_TOKENS = ("Free",)
 
-# Exact money type of a parsed price: two decimals are the most the rule keeps.
-PRICE_DECIMAL = T.DecimalType(22, 2)
+# Exact money type of a parsed price: two decimals are the most the rule keeps,
+# and 29 digits before them the most that the stored amounts hold.
+PRICE_DECIMAL = T.DecimalType(31, 2)
 
 
 def _is_blank(text: Column) -> Column:

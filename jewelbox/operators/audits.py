@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import as_date, event_ts, utc_date
+from ..functions.time import LAST_SECOND, as_date, event_ts, utc_date
 from .catalog import UNKNOWN_PRODUCT_ID
 from .dimensions import CALENDAR_END, CALENDAR_START
 from .staging import CHECKOUT, STAGED_COLUMNS, filter_checkouts
@@ -28,7 +28,8 @@ def event_time_audit(events: DataFrame, start=CALENDAR_START, end=CALENDAR_END)
     """Events per time class: missing, before, inside or after the calendar.
 
     Millisecond values read as seconds land far in the future and show up as
-    ``after_calendar``. Always four rows, built from one aggregate.
+    ``after_calendar``, as do values too large for any timestamp, which have no
+    part in first and last times. Always four rows, built from one aggregate.
     """
     start = as_date(start)
     last = as_date(end) - dt.timedelta(days=1)
@@ -36,9 +37,9 @@ def event_time_audit(events: DataFrame, start=CALENDAR_START, end=CALENDAR_END)
     day = utc_date("time_stamp")
     classes = {
         "null": F.col("time_stamp").isNull(),
-        "before_calendar": day < F.lit(start),
+        "before_calendar": (day < F.lit(start)) | (F.col("time_stamp") < -LAST_SECOND),
         "in_calendar": day.between(F.lit(start), F.lit(last)),
-        "after_calendar": day > F.lit(last),
+        "after_calendar": (day > F.lit(last)) | (F.col("time_stamp") > LAST_SECOND),
     }
     checkout = F.col("collection") == CHECKOUT
     aggs = []

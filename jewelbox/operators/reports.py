@@ -41,18 +41,19 @@ def ratio_2dp(num: Column | str, den: Column | str, scale_by: int = 1,
               whole_den: bool = True) -> Column:
     """Exact decimal ratio rounded half away from zero to 2 places, as a double.
 
-    The operand types are narrowed so that Spark keeps 9 decimals in the
-    quotient before the final rounding: a whole-number denominator (a count,
-    or units) is read as decimal(20,0), an amount as decimal(29,9).
+    The hundredths are the whole quotient, and the exact remainder decides
+    whether one more counts, so nothing is rounded twice. A whole-number
+    denominator is a count or units; other ones are amounts.
     """
     num = F.col(num) if isinstance(num, str) else num
     den = F.col(den) if isinstance(den, str) else den
-    num_type = "decimal(38,9)" if whole_den else "decimal(29,9)"
-    den_type = "decimal(20,0)" if whole_den else "decimal(29,9)"
-    num = num.try_cast(num_type)
-    if scale_by != 1:
-        num = (num * F.lit(scale_by).cast("decimal(5,0)")).try_cast(num_type)
-    return F.round(F.try_divide(num, den.try_cast(den_type)), 2).cast("double")
+    den = den.try_cast("decimal(20,0)" if whole_den else "decimal(29,9)")
+    num = num.try_cast("decimal(32,9)") * F.lit(100 * scale_by).cast("decimal(5,0)")
+    rest = num % den
+    whole = ((num - rest) / den).cast("decimal(36,0)")
+    more = F.when(F.abs(rest) * 2 >= F.abs(den), F.signum(num) * F.signum(den)).otherwise(0)
+    hundredths = (whole + more.cast("decimal(1,0)")).cast("decimal(36,0)")
+    return F.when(den != 0, (hundredths * F.lit("0.01").cast("decimal(2,2)")).cast("double"))
 
 
 def revenue_kpis(mart: DataFrame) -> DataFrame:
@@ -295,7 +296,7 @@ def revenue_by_currency(mart: DataFrame) -> DataFrame:
     """Paid revenue per transaction currency, original and USD, flagging missing rates."""
     return (paid(mart).groupBy("currency_code")
             .agg(F.count(F.lit(1)).alias("lines"), orders_count().alias("orders"),
-                 F.sum((F.col("price_original").cast("decimal(22,2)")
+                 F.sum((F.col("price_original").cast("decimal(31,2)")
                         * F.col("quantity").cast("decimal(20,0)")).cast("decimal(38,9)"))
                  .alias("revenue_original"),
                  F.sum("line_total_usd").alias("revenue_usd"),

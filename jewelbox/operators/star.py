@@ -66,10 +66,19 @@ def geolocate(lines: DataFrame, stg_ips: DataFrame) -> DataFrame:
 def money_product(amount: F.Column, rate: F.Column) -> F.Column:
     """``amount x rate`` rounded half up to 9 decimals, computed exactly.
 
-    amount is decimal(22,2) and rate decimal(15,9), so the product is an
-    exact decimal(38,11) before rounding.
+    The full product needs more digits than a decimal holds, so amount is
+    split at 10^12 and rate at its decimal point. Only the product of the two
+    lower parts has more than 9 decimals and needs rounding. Results of more
+    than 28 digits before the point are NULL.
     """
-    return F.round(amount.cast(PRICE_DECIMAL) * rate.cast(RATE), 9).cast(MONEY)
+    whole = F.floor(rate).cast("decimal(6,0)")
+    billionths = ((rate - whole) * 1_000_000_000).cast("decimal(9,0)")
+    low = (amount % F.lit(10 ** 12).cast("decimal(13,0)")).cast("decimal(14,2)")
+    high = ((amount - low) / F.lit(10 ** 12).cast("decimal(13,0)")).cast("decimal(17,0)")
+    parts = [F.try_multiply(amount, whole), high * billionths * F.lit(1000).cast("decimal(4,0)"),
+             F.round(low * (billionths * F.lit("0.000000001").cast("decimal(9,9)")).cast("decimal(9,9)"), 9)]
+    total = parts[0].try_cast("decimal(36,9)") + parts[1].try_cast("decimal(36,9)")
+    return F.try_add(total, parts[2].cast("decimal(36,9)")).try_cast(MONEY)
 
 
 def convert_currency(lines: DataFrame, rates: DataFrame, price: F.Column,
@@ -82,7 +91,7 @@ def convert_currency(lines: DataFrame, rates: DataFrame, price: F.Column,
                                F.col("exchange_rate_to_usd").cast(RATE).alias("__rate")), "__cc")
     joined = lines.join(r, lines["currency_code"] == r["__cc"], "left")
     rate = F.coalesce(F.col("__rate"), F.lit(1).cast(RATE))
-    line_amount = (price * quantity.cast(T.DecimalType(20, 0))).try_cast(PRICE_DECIMAL)
+    line_amount = F.try_multiply(price, quantity.cast(T.DecimalType(20, 0))).try_cast(PRICE_DECIMAL)
     return (joined.withColumn("price_usd", money_product(price, rate))
             .withColumn("line_total_usd", money_product(line_amount, rate))
             .drop("__cc", "__rate"))

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalog, dimensions, geo, quality, staging, star
-from ..session import work_dir
+from ..session import path_exists, work_dir
 from ..sources import Sources, load_sources
 from ..sources.sinks import write_partitioned, write_table
 
@@ -254,20 +254,12 @@ def rebuild_selected(spark: SparkSession, sources: Sources, out_dir: str, model:
     stored = {}
     for name in BUILD_ORDER:
         path = os.path.join(out_dir, name)
-        if name not in chosen and _exists(spark, path):
+        if name not in chosen and path_exists(spark, path):
             stored[name] = spark.read.parquet(path)
     return build_warehouse(sources, out_dir, gate=gate,
                            models=[m for m in BUILD_ORDER if m in chosen], stored=stored)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def write_if_valid(name: str, df: DataFrame, path: str, parents: dict[str, DataFrame],
                    checks=None) -> "quality.Verdict":
     """Write ``df`` only when none of its error-level checks fail; warnings pass.

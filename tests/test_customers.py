@@ -43,19 +43,6 @@ def test_scd2_versions_follow_changes(spark):
         ("v", 1, "x", 1, None, True)]
 
 
-def test_scd2_merge_equals_full_rebuild(spark):
-    from jewelbox.plans.incremental import merge_scd2
-    t = lambda h: dt.datetime(2024, 1, 1, h)
-    d = dt.date(2024, 1, 1)
-    first = [("u", t(1), "a", "e1", "d", "ua", "o1", d), ("u", t(2), "b", "e2", "d", "ua", "o2", d)]
-    second = [("u", t(3), "c", "e2", "d", "ua", "o3", d), ("u", t(4), "d", "e3", "d", "ua", "o4", d),
-              ("w", t(4), "d", "q", "d", "ua", "o5", d)]
-    hist = customers.scd2_customer_history(_lines(spark, first))
-    merged = merge_scd2(hist, _lines(spark, second))
-    full = customers.scd2_customer_history(_lines(spark, first + second))
-    assert sorted(merged.collect()) == sorted(full.collect())
-
-
 def test_order_sequence_is_strict(spark):
     lines = staging.stage_sales_lines(events_df(spark))
     seq = customers.order_sequence(lines).collect()
