@@ -28,7 +28,7 @@ FREE_TOKENS = ("Free",)
 PRICE_DECIMAL = T.DecimalType(31, 2)
 
 
-def _is_blank(text: Column) -> Column:
+def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*\z")
 
 
@@ -47,7 +47,7 @@ def _parse(text: Column, dtype, free_tokens) -> Column:
     value = price_digits(text).try_cast(dtype)
     if free_tokens:
         value = F.when(text.isin(*free_tokens), F.lit(0).cast(dtype)).otherwise(value)
-    return F.when(_is_blank(text), F.lit(None).cast(dtype)).otherwise(value)
+    return F.when(is_blank(text), F.lit(None).cast(dtype)).otherwise(value)
 
 
 def price_from_text(text: Column | str, free_tokens=FREE_TOKENS) -> Column:

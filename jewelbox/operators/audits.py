@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.time import LAST_SECOND, as_date, event_ts, utc_date
 from .catalog import UNKNOWN_PRODUCT_ID
-from .dimensions import CALENDAR_END, CALENDAR_START
+from .dimensions import CALENDAR_END, CALENDAR_START, in_calendar
 from .staging import CHECKOUT, STAGED_COLUMNS, filter_checkouts
 
 
@@ -148,3 +149,54 @@ def checkout_funnel(events: DataFrame) -> DataFrame:
     out = counts.select("store_id", "event_date", *cols)
     return out.withColumn("conversion", F.try_divide(F.col("buyers").cast("double"),
                                                      F.col("viewers").cast("double")))
+
+
+def late_arrival_profile(lines: DataFrame, arrivals: DataFrame, percent: int = 99) -> DataFrame:
+    """Per order day, how many sales lines arrive after that day and how late they are.
+
+    An event arrives when it is first received, and each UTC day's arrivals
+    are one load. ``window_days`` is how many days back a load has to refresh
+    to catch ``percent`` of a day's lines. Lines without a day in the calendar
+    share the row without order_date; without an arrival the delay is unknown.
+    """
+    events = lines.groupBy("mongo_id").agg(F.min("order_date").alias("day"),
+                                           F.count_distinct("cart_position").alias("n"))
+    received = arrivals.groupBy("mongo_id").agg(F.min("received_at").alias("received_at"))
+    day = F.when(in_calendar(F.col("day")), F.col("day"))
+    delay = F.datediff(utc_date("received_at"), day).cast("long")
+    delays = (events.join(received, "mongo_id", "left")
+              .groupBy(day.alias("order_date"), F.when(delay < 0, 0).otherwise(delay).alias("days_late"))
+              .agg(F.sum("n").alias("n")))
+    late = F.col("days_late")
+    known = F.when(late.isNotNull(), F.col("n"))
+    whole_day = Window.partitionBy("order_date")
+    caught = F.sum(known).over(whole_day.orderBy("days_late")) * 100 >= F.sum(known).over(whole_day) * percent
+    return (delays.withColumn("caught", caught).groupBy("order_date")
+            .agg(F.sum("n").alias("lines"),
+                 F.sum(F.when(late.isNull(), F.col("n")).otherwise(0)).alias("unknown_lines"),
+                 F.sum(F.when(late > 0, F.col("n")).otherwise(0)).alias("late_lines"),
+                 F.max("days_late").alias("max_days_late"),
+                 F.min(F.when(F.col("caught"), late)).alias("window_days")))
+
+
+def misread_price_audit(fact: DataFrame, dim_product: DataFrame, rates: DataFrame,
+                        above: float = 10.0) -> DataFrame:
+    """Sales lines priced more than ``above`` times their product's catalog maximum.
+
+    A lost decimal separator makes a price 100 times too high. ``fact`` carries
+    each line's event, cart position, product number and raw texts.
+    """
+    rate = rates.select(F.col("currency_code").alias("price_currency"),
+                        F.col("exchange_rate_to_usd").cast("double").alias("rate"))
+    catalog = (dim_product.where((F.col("product_id") != UNKNOWN_PRODUCT_ID) & (F.col("max_price") > 0))
+               .join(rate, "price_currency", "left")
+               .select("product_id", (F.col("max_price") * F.coalesce("rate", F.lit(1.0)))
+                       .alias("catalog_max_usd")))
+    return (fact.join(catalog, "product_id")
+            .withColumn("ratio", F.col("price_usd").cast("double") / F.col("catalog_max_usd"))
+            .where(F.col("ratio") > above)
+            .dropDuplicates(["mongo_id", "cart_position"])
+            .select("mongo_id", F.col("cart_position").cast("int").alias("cart_position"), "order_id",
+                    "store_id", "product_id", F.col("raw_price").alias("price_text"),
+                    F.col("raw_currency").alias("currency_label"), "price_usd", "line_total_usd",
+                    "catalog_max_usd", "ratio"))

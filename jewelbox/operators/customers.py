@@ -3,30 +3,35 @@ clusters and market penetration."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import materialize
 from .components import connected_components
+from .dimensions import in_calendar
 from .sequence import neighbours_within, number_within
 from ..sources.readers import spread
 
 ATTRIBUTES = ["email", "device_id", "user_agent"]
 
 
-def order_sequence(lines: DataFrame) -> DataFrame:
+def distinct_orders(lines: DataFrame, *more: Column) -> DataFrame:
+    """One row per user and order with its least date and time, and ``more`` aggregates."""
+    return (lines.where(F.col("user_id").isNotNull() & F.col("order_id").isNotNull())
+            .groupBy("user_id", "order_id")
+            .agg(F.min("order_date").alias("order_date"),
+                 F.min("event_ts").alias("first_event_ts"), *more))
+
+
+def order_sequence(lines: DataFrame, *more: Column) -> DataFrame:
     """Number each user's distinct orders by date, then order id (NULL dates last).
 
     Lines are first reduced to one row per (user, order); the numbering is
     range-partitioned on (user, date, order), so a user with a huge number
     of orders is spread over several tasks instead of one.
     """
-    orders = (lines.where(F.col("user_id").isNotNull() & F.col("order_id").isNotNull())
-              .groupBy("user_id", "order_id")
-              .agg(F.min("order_date").alias("order_date"),
-                   F.min("event_ts").alias("first_event_ts")))
-    return number_within(orders, "user_id",
+    return number_within(distinct_orders(lines, *more), "user_id",
                          [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()],
                          out="order_number")
 
@@ -80,14 +85,14 @@ def versions_from_openings(opening: DataFrame) -> DataFrame:
         F.col("next").isNull().alias("is_current"))
 
 
-def _identifiers(events: DataFrame) -> DataFrame:
-    email = F.lower(F.regexp_replace("email_address", r"^\s+|\s+$", ""))
-    ids = F.array_compact(F.array(
+def identifiers(email: str = "email_address") -> Column:
+    """The device, account and cleaned email of a row, as ``type:value`` texts."""
+    email = F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
+    return F.array_compact(F.array(
         F.when(F.length("device_id") > 0, F.concat(F.lit("device:"), F.col("device_id"))),
         F.when(F.length("user_id_db") > 0, F.concat(F.lit("account:"), F.col("user_id_db"))),
         F.when(F.length(email) > 0, F.concat(F.lit("email:"), email)),
     ))
-    return spread(events.select(ids.alias("ids")).where(F.size("ids") > 0), source=events)
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
@@ -96,7 +101,8 @@ def identity_edges(events: DataFrame) -> DataFrame:
     Each event links its identifiers to their smallest one, which connects
     them all with at most two edges per event.
     """
-    return (_identifiers(events)
+    found = spread(events.select(identifiers().alias("ids")).where(F.size("ids") > 0), source=events)
+    return (found
             .select(F.explode("ids").alias("src"), F.array_min("ids").alias("dst")).distinct())
 
 
@@ -113,6 +119,30 @@ def customer_identity_clusters(events: DataFrame) -> DataFrame:
                       F.col("label").alias("cluster_id"), "cluster_size")
 
 
+def customer_360(clusters: DataFrame, lines: DataFrame) -> DataFrame:
+    """One profile per identity cluster that bought something.
+
+    ``clusters`` is the result of ``customer_identity_clusters``; ``lines`` are
+    sales lines, each once, with the device_id, user_id_db and email of their
+    event. Any identifier of an event names its cluster, so the smallest one
+    is looked up. Dates outside the calendar are left out of the first and
+    last order date.
+    """
+    clusters = materialize(clusters, "identity-clusters")
+    kinds = {"devices": "device", "accounts": "account", "emails": "email"}
+    known = clusters.groupBy("cluster_id").agg(
+        *[F.count_if(F.col("id_type") == kind).alias(name) for name, kind in kinds.items()])
+    members = clusters.select(F.concat_ws(":", "id_type", "id_value").alias("identifier"), "cluster_id")
+    day = F.when(in_calendar(F.col("order_date")), F.col("order_date"))
+    bought = (lines.withColumn("identifier", F.array_min(identifiers("email")))
+              .join(members, "identifier").groupBy("cluster_id")
+              .agg(F.count_distinct("store_id").alias("stores"),
+                   F.count_distinct("order_id").alias("orders"),
+                   F.sum("line_total_usd").alias("revenue"),
+                   F.min(day).alias("first_order_date"), F.max(day).alias("last_order_date")))
+    return known.join(bought, "cluster_id")
+
+
 def market_penetration(events: DataFrame, stg_ips: DataFrame, mart: DataFrame) -> DataFrame:
     """Paying customers against all visitors reached, per customer country.
 
@@ -143,6 +173,17 @@ def market_penetration(events: DataFrame, stg_ips: DataFrame, mart: DataFrame) -
 
 
 
+def _first_two_orders(lines: DataFrame) -> DataFrame:
+    """Per customer the dates of the first and second order, and the first one's store."""
+    seq = order_sequence(lines, F.min("store_id").alias("store_id")).where(F.col("order_number") <= 2)
+    first, second = F.col("order_number") == 1, F.col("order_number") == 2
+    return (seq.groupBy("user_id")
+            .agg(F.min(F.when(first, F.col("order_date"))).alias("first"),
+                 F.min(F.when(second, F.col("order_date"))).alias("second"),
+                 F.min(F.when(first, F.col("store_id"))).alias("store_id"))
+            .where(F.col("first").isNotNull()))
+
+
 def repeat_purchase_rate(lines: DataFrame, windows=(30, 90, 365)) -> DataFrame:
     """Share of each first-order month's customers who order again within N days.
 
@@ -150,14 +191,28 @@ def repeat_purchase_rate(lines: DataFrame, windows=(30, 90, 365)) -> DataFrame:
     within N days when their second order is dated at most N days after the
     first. Customers whose first order has no date are left out.
     """
-    seq = order_sequence(lines).where(F.col("order_number") <= 2)
-    per_user = (seq.groupBy("user_id")
-                .agg(F.min(F.when(F.col("order_number") == 1, F.col("order_date"))).alias("first"),
-                     F.min(F.when(F.col("order_number") == 2, F.col("order_date"))).alias("second"))
-                .where(F.col("first").isNotNull()))
     gap = F.datediff("second", "first")
     aggs = [F.count(F.lit(1)).alias("customers")]
     aggs += [F.count_if(gap <= n).alias(f"repeat_{n}d") for n in windows]
-    out = per_user.groupBy(F.trunc("first", "month").alias("cohort_month")).agg(*aggs)
+    out = _first_two_orders(lines).groupBy(F.trunc("first", "month").alias("cohort_month")).agg(*aggs)
     rates = [(F.col(f"repeat_{n}d") / F.col("customers")).alias(f"repeat_{n}d_rate") for n in windows]
     return out.select("cohort_month", "customers", *[f"repeat_{n}d" for n in windows], *rates)
+
+
+def repeat_purchase_rate_by_country(lines: DataFrame, dim_store: DataFrame,
+                                    windows=(30, 90, 365)) -> DataFrame:
+    """Customers who order again within N days, per first order's store country and month.
+
+    Customers are counted per store before the country is looked up, so a
+    store with many customers is one small row in that join.
+    """
+    gap = F.datediff("second", "first")
+    counts = ["customers", *[f"repeat_{n}d" for n in windows]]
+    per_store = (_first_two_orders(lines)
+                 .groupBy("store_id", F.trunc("first", "month").alias("first_order_month"))
+                 .agg(F.count(F.lit(1)).alias("customers"),
+                      *[F.count_if(gap <= n).alias(f"repeat_{n}d") for n in windows]))
+    out = (per_store.join(dim_store.select("store_id", "store_country"), "store_id", "left")
+           .groupBy("store_country", "first_order_month").agg(*[F.sum(c).alias(c) for c in counts]))
+    rates = [(F.col(f"repeat_{n}d") / F.col("customers")).alias(f"rate_{n}d") for n in windows]
+    return out.select("store_country", "first_order_month", *counts, *rates)

@@ -18,6 +18,11 @@ CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)  # exclusive
 
 
+def in_calendar(day: F.Column, start=CALENDAR_START, end=CALENDAR_END) -> F.Column:
+    """Whether the calendar holds a day."""
+    return (day >= F.lit(as_date(start))) & (day < F.lit(as_date(end)))
+
+
 def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """One row per day in ``[start, end)`` with a ``yyyyMMdd`` key and English names.
 

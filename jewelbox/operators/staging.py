@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.currency import normalize_currencies
-from ..functions.prices import price_from_text
+from ..functions.prices import is_blank, price_from_text
 from ..functions.time import event_ts, utc_date
 from ..functions.urls import http_url_or_null
 from ..sources.readers import spread
@@ -105,13 +105,17 @@ def parse_once(df: DataFrame, **exprs) -> DataFrame:
     return df.select("*", F.inline(F.array(parsed)))
 
 
-def cleaned_lines(events: DataFrame, default_currency: str = "USD") -> DataFrame:
-    """Checkout lines with every cleaned column and the first reason to reject them."""
-    lines = checkout_lines(events)
+def parse_lines(lines: DataFrame, default_currency: str = "USD") -> DataFrame:
+    """Add the currency code, price and product number that raw cart lines show."""
     lines = normalize_currencies(lines, "raw_currency", out="currency_code",
                                  default=default_currency)
-    lines = parse_once(lines, price_original=price_from_text("raw_price"),
-                       product_id=whole_number("raw_product_id"))
+    return parse_once(lines, price_original=price_from_text("raw_price"),
+                      product_id=whole_number("raw_product_id"))
+
+
+def cleaned_lines(events: DataFrame, default_currency: str = "USD") -> DataFrame:
+    """Checkout lines with every cleaned column and the first reason to reject them."""
+    lines = parse_lines(checkout_lines(events), default_currency)
     ts, day = derive_event_time("time_stamp")
     return lines.select(
         "mongo_id", "order_id", "device_id",
@@ -131,7 +135,7 @@ def cleaned_lines(events: DataFrame, default_currency: str = "USD") -> DataFrame
         http_url_or_null("current_url").alias("current_url"),
         http_url_or_null("referrer_url").alias("referrer_url"),
         "user_id_db", "cart_position", "raw_product_id", "raw_price", "raw_amount",
-        "raw_currency",
+        "raw_currency", "time_stamp",
         reject_reason().alias("reject_reason"),
     )
 
@@ -171,6 +175,19 @@ def price_text_parse(events: DataFrame) -> DataFrame:
                          "line_count")
 
 
+def unreadable_prices(events: DataFrame) -> DataFrame:
+    """Price texts of checkout lines that hold something, but no number.
+
+    Words that stand for a price of zero (``Free``) count as unreadable too.
+    """
+    text = F.col("raw_price")
+    read = price_from_text(text, free_tokens=())
+    return (checkout_lines(events).where(~is_blank(text) & read.isNull())
+            .groupBy(text.alias("price_text"))
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.count_distinct("order_id").alias("order_count")))
+
+
 def currency_label_map(events: DataFrame) -> DataFrame:
     """Every distinct raw currency label of checkout lines with its ISO code."""
     counts = checkout_lines(events).groupBy(F.col("raw_currency").alias("currency_label")) \

@@ -20,11 +20,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audits, catalog, customers, geo, quality, reports, staging
+from ..operators import audits, catalog, customers, geo, marketing, quality, reports, staging
 from ..sources import load_sources
+from ..sources.readers import read_event_arrivals, source_path
 from ..sources.sinks import publish_view, write_clustered, write_table
 from .warehouse import (BUILD_ORDER, Warehouse, build_warehouse as run_build,
                         new_run_dir, publish_fact_if_valid as publish_fact,
+                        publish_staging_if_readable as publish_staging,
                         rebuild_selected as run_rebuild, store_model)
 
 
@@ -362,10 +364,58 @@ def order_value_quantiles(spark, source_dir):
     return reports.order_value_quantiles(_mart(spark, source_dir))
 
 
-
 def checkout_funnel(spark, source_dir):
     return audits.checkout_funnel(load_sources(spark, source_dir).tracking_events)
 
 
 def repeat_purchase_rate(spark, source_dir):
     return customers.repeat_purchase_rate(_wh(spark, source_dir).stage_sales_lines)
+
+
+def repeat_purchase_rate_by_country(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return customers.repeat_purchase_rate_by_country(wh.stage_sales_lines, wh.dim_store)
+
+
+def customer_360(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    lines = wh.fact_with(keep=("mongo_id", "cart_position", "device_id", "user_id_db", "email")) \
+        .dropDuplicates(["mongo_id", "cart_position"])
+    return customers.customer_360(customers.customer_identity_clusters(wh.sources.tracking_events), lines)
+
+
+def late_arrival_profile(spark, source_dir):
+    arrivals = read_event_arrivals(spark, source_path(source_dir, "event_arrivals"))
+    return audits.late_arrival_profile(_wh(spark, source_dir).lines, arrivals)
+
+
+def misread_price_audit(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    fact = wh.fact_with(keep=("mongo_id", "cart_position", "product_id", "raw_price", "raw_currency"))
+    return audits.misread_price_audit(fact, wh.dim_product, wh.sources.currency_rates)
+
+
+def publish_staging_if_readable(spark, source_dir, path=None):
+    """Replace the lines stored at ``path`` (a fresh folder by default) if all prices can be read."""
+    path = path or os.path.join(new_run_dir(spark, "staging"), "stage_sales_lines")
+    return publish_staging(load_sources(spark, source_dir).tracking_events, path)
+
+
+# marketing
+def abandoned_carts(spark, source_dir):
+    sources = load_sources(spark, source_dir)
+    return marketing.abandoned_carts(sources.tracking_events, sources.currency_rates)
+
+
+def revenue_by_traffic_source(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return marketing.revenue_by_traffic_source(wh.sources.tracking_events,
+                                               wh.fact_with(keep=("device_id", "time_stamp")))
+
+
+def products_bought_together(spark, source_dir):
+    return marketing.products_bought_together(_wh(spark, source_dir).stage_sales_lines)
+
+
+def reorder_forecast(spark, source_dir, as_of="2025-03-31", horizon=90):
+    return marketing.reorder_forecast(_wh(spark, source_dir).stage_sales_lines, as_of, horizon)

@@ -18,12 +18,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalog, dimensions, geo, quality, staging, star
-from ..session import path_exists, work_dir
+from ..session import materialize, path_exists, work_dir, write_version
 from ..sources import Sources, load_sources
 from ..sources.sinks import write_partitioned, write_table
 
 # Lineage columns kept with staged lines for the jobs that need them.
-LINE_LINEAGE = ("cart_position", "raw_price", "user_id_db")
+LINE_LINEAGE = ("cart_position", "raw_price", "raw_currency", "user_id_db", "time_stamp")
 
 # model -> the models it reads; "src:" marks a raw input.
 MODEL_GRAPH: dict[str, tuple[str, ...]] = {
@@ -286,3 +286,15 @@ def publish_fact_if_valid(wh: Warehouse, path: str) -> DataFrame:
         [(verdict.errors, verdict.warnings, verdict.errors == 0)],
         "error_checks_failed long, warn_checks_failed long, written boolean")
 
+
+def publish_staging_if_readable(events: DataFrame, path: str) -> DataFrame:
+    """Replace the stored staged lines only when every cart price can be read.
+
+    Returns the unreadable price texts, none when the table was replaced. It
+    is kept in versions (``session.read_version``), so the lines stored before
+    stay until the new ones are complete.
+    """
+    unreadable = materialize(staging.unreadable_prices(events), "unreadable-prices")
+    if unreadable.isEmpty():
+        write_version(staging.stage_sales_lines(events), path)
+    return unreadable

@@ -27,6 +27,10 @@ def read_tracking_events(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.TRACKING_EVENTS)
 
 
+def read_event_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, schemas.EVENT_ARRIVALS)
+
+
 def read_products_raw(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.PRODUCTS_RAW)
 

@@ -29,6 +29,11 @@ TRACKING_EVENTS = T.StructType([
     T.StructField("cart_products", T.ArrayType(CART_ITEM)),
 ])
 
+EVENT_ARRIVALS = T.StructType([
+    T.StructField("mongo_id", T.StringType()),
+    T.StructField("received_at", T.LongType()),
+])
+
 PRODUCTS_RAW = T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("product_name", T.StringType()),

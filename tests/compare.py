@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RAW_TABLES = ["tracking_events", "products_raw", "ip_locations", "currency_rates",
-              "domain_countries"]
+              "domain_countries", "event_arrivals"]
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
