@@ -18,9 +18,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalog, dimensions, geo, quality, staging, star
-from ..session import materialize, path_exists, work_dir, write_version
+from ..session import materialize, path_exists, work_dir
 from ..sources import Sources, load_sources
 from ..sources.sinks import write_partitioned, write_table
+from ..sources.versions import write_version
 
 # Lineage columns kept with staged lines for the jobs that need them.
 LINE_LINEAGE = ("cart_position", "raw_price", "raw_currency", "user_id_db", "time_stamp")
@@ -291,7 +292,7 @@ def publish_staging_if_readable(events: DataFrame, path: str) -> DataFrame:
     """Replace the stored staged lines only when every cart price can be read.
 
     Returns the unreadable price texts, none when the table was replaced. It
-    is kept in versions (``session.read_version``), so the lines stored before
+    is kept in versions (``sources.versions``), so the lines stored before
     stay until the new ones are complete.
     """
     unreadable = materialize(staging.unreadable_prices(events), "unreadable-prices")

@@ -69,27 +69,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def latest_version(spark: SparkSession, path: str) -> int:
-    """Number of the newest complete version of a table kept in versions, or 0."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not store.exists(place):
-        return 0
-    found = [s.getPath().getName() for s in store.listStatus(place)]
-    return max((int(n[1:]) for n in found if n[:1] == "v" and n[1:].isdigit()
-                and path_exists(spark, f"{path}/{n}/_SUCCESS")), default=0)
-
-
-def write_version(df: DataFrame, path: str) -> None:
-    """Replace a table kept in versions: the old one counts until the new one is complete."""
-    number = latest_version(df.sparkSession, path) + 1
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/v{number}")
-
-
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/v{latest_version(spark, path)}")
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 

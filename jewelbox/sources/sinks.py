@@ -19,15 +19,14 @@ def write_table(df: DataFrame, path: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
-                      grain: str = "day", only_present: bool = False) -> str:
+                      grain: str = "day") -> str:
     """Store a table partitioned by a date column, one folder per day or month.
 
     Rows are rebalanced by the partition value first, so each folder gets
     few files: adaptive execution packs small days into one task and splits
     a day that holds a large share of the rows over several tasks (several
-    files in that day's folder) instead of writing it from one task. By
-    default the whole table is replaced; with ``only_present`` only the
-    folders holding rows of ``df`` are replaced (dynamic overwrite).
+    files in that day's folder) instead of writing it from one task. The
+    whole table is replaced.
     """
     part_col = date_col
     if grain == "month":
@@ -37,7 +36,7 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
         raise ValueError(f"unknown grain {grain!r}")
     (df.hint("rebalance", part_col)
        .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic" if only_present else "static")
+       .option("partitionOverwriteMode", "static")
        .partitionBy(part_col)
        .parquet(path))
     return path
