@@ -51,8 +51,6 @@ def spark_rows(df: DataFrame):
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, (dt.date, dt.datetime)):
         return str(v)
     if isinstance(v, (list, tuple)):
@@ -63,20 +61,23 @@ def _norm(v):
 
 
 def _key(row):
-    out = []
+    """Numbers sort by nine digits first, so that rounding cannot reorder rows, then exact decimals."""
+    out, exact = [], []
     for v in row:
-        if isinstance(v, float):
-            out.append((2, "" if math.isnan(v) else f"{v:.9g}"))
+        if isinstance(v, (float, decimal.Decimal)):
+            out.append((2, "" if math.isnan(v) else f"{float(v):.9g}"))
+            if isinstance(v, decimal.Decimal):
+                exact.append(v)
         else:
             out.append((v is None, str(v)))
-    return tuple(out)
+    return tuple(out), tuple(exact)
 
 
 def _close(a, b) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
     return a == b
 
 
