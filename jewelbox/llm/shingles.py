@@ -14,24 +14,26 @@ from collections.abc import Iterator
 import numpy as np
 
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-PIECE_WORDS = 1 << 17  # words hashed at a time, so that a very long text needs no more memory
+PIECE_WORDS = 1 << 15  # words hashed at a time, so that a very long text needs no more memory
+
+STEP = 1 << 15  # bytes whose powers of the radix are kept; later ones are products of two powers
 
 _RADIX = 0x9E3779B97F4A7C15
-_INVERSE = pow(_RADIX, -1, 1 << 64)
 _BYTE = np.random.default_rng(20240229).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[int, np.ndarray] = {}
 
 
-def words(text: str | None) -> list[bytes]:
-    return text.encode("utf-8", "replace").translate(FOLD).split() if text else []
+def _powers(base: int, count: int) -> np.ndarray:
+    table = np.full(count, base & (1 << 64) - 1, np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    if base not in _powers or len(_powers[base]) < size:
-        table = np.full(1 << max(16, int(size).bit_length()), base, np.uint64)
-        table[0] = 1
-        _powers[base] = np.multiply.accumulate(table)
-    return _powers[base][:size]
+_INVERSE = pow(_RADIX, -1, 1 << 64)
+_UP, _DOWN = _powers(_RADIX, STEP), _powers(_INVERSE, STEP)
+
+
+def words(text: str | None) -> list[bytes]:
+    return text.encode("utf-8", "replace").translate(FOLD).split() if text else []
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -49,9 +51,17 @@ def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     One running sum of byte values times powers of a radix gives the hash of
     any span as a difference, scaled back by the span's start.
     """
+    steps = len(text) // STEP + 1
+    far_up, far_down = _powers(pow(_RADIX, STEP, 1 << 64), steps), _powers(pow(_INVERSE, STEP, 1 << 64), steps)
     sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(_BYTE[text] * _power_table(_RADIX, len(text)), out=sums[1:])
-    return _mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(text) + 1)[starts])
+    for n, at in enumerate(range(0, len(text), STEP)):
+        values = _BYTE[text[at:at + STEP]]
+        values *= _UP[:len(values)]
+        sums[at + 1:at + 1 + len(values)] = np.cumsum(values) * far_up[n] + sums[at]
+    hashes = (sums[ends] - sums[starts]) * _DOWN[starts & STEP - 1]
+    if steps > 1:
+        hashes *= far_down[starts // STEP]
+    return _mix(hashes)
 
 
 def _hash_runs(tokens: list[bytes], first: np.ndarray, last: np.ndarray) -> np.ndarray:
