@@ -198,9 +198,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     smallest doc_id reachable over links, its own included) and kept (true on
     that smallest one). A null, empty or wordless text has no shingles and is
     linked with nothing; a row without doc_id is kept, with a null component.
-    Rows that repeat a doc_id are judged by their own texts.
+    Rows that repeat a doc_id are judged by their own texts. ``percent`` must be
+    80 or more: less similar texts would often have fewer than ``MATCHES``.
     """
-    docs = in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if percent < 80:
+        raise ValueError("near duplicates are found from 80 percent on")
+    docs = in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"),
+                                              F.col("text").cast("string").alias("text"))
     signed = materialize(docs.mapInPandas(
         lambda batches: _signed(batches, width),
         "doc_id long, n_shingles long, set_key binary, signature array<long>, marks binary"), "minhash-signatures")
