@@ -36,10 +36,9 @@ _SESSION_WAREHOUSES: dict[tuple[str, str], "SnapshotWarehouse"] = {}
 class SnapshotWarehouse(Warehouse):
     """A warehouse whose staged lines, fact and mart are stored once, on first use."""
 
-    def _snapshot(self, name: str, df: DataFrame, order_by: str | None = None) -> DataFrame:
+    def _snapshot(self, name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(new_run_dir(self.spark, f"snapshot-{name}"), name)
-        out = df.sortWithinPartitions(order_by) if order_by else df
-        out.write.parquet(path)
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
@@ -52,8 +51,8 @@ class SnapshotWarehouse(Warehouse):
 
     @cached_property
     def mart_sales_complete(self) -> DataFrame:
-        mart = Warehouse.mart_sales_complete.func(self)
-        return self._snapshot("mart", mart, order_by="order_date")
+        """Partitioned by order day, so that reports over a date range read only its days."""
+        return _stored(self.spark, "mart_sales_complete", Warehouse.mart_sales_complete.func(self))
 
 
 def _key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
@@ -150,7 +149,7 @@ def fact_sales_lines(spark, source_dir):
 
 
 def mart_sales_complete(spark, source_dir):
-    return _stored(spark, "mart_sales_complete", _wh(spark, source_dir).mart_sales_complete)
+    return _wh(spark, source_dir).mart_sales_complete
 
 
 

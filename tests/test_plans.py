@@ -115,3 +115,9 @@ def test_reports_join_only_the_dimensions_they_read(spark, small_dir):
     full = mart._jdf.queryExecution().optimizedPlan().toString()
     # Monthly revenue needs only the rate lookup and the calendar.
     assert report.count("Join") == 2 and full.count("Join") > 6
+
+
+def test_reports_over_a_period_read_only_its_days(spark, small_dir):
+    for report in (jobs.period_comparison, jobs.slice_metrics):
+        plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(order_date" in plan
