@@ -1,7 +1,8 @@
 """Credentials in texts: a wide net of candidates, and a random forest that drops the harmless ones.
 
-Every long run of key characters is a candidate. Some are settled by their
-form or by what stands before them; the forest learns from those what secrets
+Every long run of key characters is a candidate, and so is whatever is assigned
+to a secret's name, however short. Some are settled by their form or by what
+stands before them; the forest learns from those what secrets
 look like (length, character transitions, dictionary coverage, path and
 neighbouring words) and judges all candidates alike.
 """
@@ -24,18 +25,40 @@ PER_CLASS = 3000  # labelled findings of each class that the forest is fitted on
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 NEARBY = 48  # characters kept on each side of a candidate
 
-# Forms that settle a finding: an access key id, a private token or a value assigned to a secret's name ...
+# A secret's name and its assignment, as in code, JSON, settings and query strings.
+SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\\?[\"'`]?\s*[=:]++>?\s*"
+# The value is what the quotes hold; without quotes it ends at a blank or before the next assignment.
+ASSIGNED = re.compile(SECRET_NAME + r"""(?:(?P<quote>\\?["'`])(?!(?P=quote))(?P<quoted>.+?)(?<!\\)(?P=quote)"""
+                      r"""|["'`\\]*(?P<bare>(?:(?![&,;]["']?[\w.-]+["']?[=:])\S)+))""")
+
+# Forms that settle a finding: an access key id, a private token or a value with digits assigned to a secret's name ...
 SECRET_FORM = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$"
-SECRET_NAME = r"(?i)(password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?$"
-# ... against plain words, UUIDs and parts of URLs.
+SECRET_BEFORE = SECRET_NAME + r"\\?[\"'`]*$"
+SECRET_VALUE = r"^(?=\S*[0-9])\S{6,}$"
+# ... against plain words (a password may be one), stand-ins for a value, UUIDs and parts of URLs.
+STAND_IN = r"(?i)^(null|none|nil|true|false|undefined|str|string|text|\*+|x+|\.+|<[^<>]*>|%\w|\$?\{+[^{}]*\}+|\$\w+)$"
 HARMLESS_FORM = r"^[A-Za-z]?[a-z]+$|^[A-Z]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[-_=/+]+$"
 HARMLESS_BEFORE = r"://\S*$"
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where candidates stand; one may lie within another."""
+    spans, at = {m.span() for m in CANDIDATE.finditer(text)}, 0
+    while m := ASSIGNED.search(text, at):
+        if m["quoted"]:
+            spans.add(m.span("quoted"))
+            at = m.start("quoted")  # a stray quote may reach over the next assignment
+        else:
+            start, at = m.span("bare")
+            if value := m["bare"].rstrip(".,;)]}>\"'`\\"):
+                spans.add((start, start + len(value)))
+    return sorted(spans)
+
+
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(doc, m.start(), m.group(), text[max(0, m.start() - NEARBY):m.start()], text[m.end():m.end() + NEARBY])
-                for doc, text in zip(batch["doc_id"], batch["text"]) for m in CANDIDATE.finditer(text)]
+        rows = [(doc, start, text[start:end], text[max(0, start - NEARBY):start], text[end:end + NEARBY])
+                for doc, text in zip(batch["doc_id"], batch["text"]) for start, end in _spans(text)]
         yield pd.DataFrame(rows, columns=["doc_id", "start", "value", "before", "after"])
 
 
@@ -75,11 +98,12 @@ class Features:
             value = value[:512]  # the form of a run this long is settled
             code = np.frombuffer(value.encode("ascii", "replace"), np.uint8)
             kind = np.digitize(code, [48, 58, 65, 91, 97, 123])  # digits 1, upper 3, lower 5
+            steps = max(1, len(code) - 1)
             share = np.bincount(code)[np.unique(code)] / len(code)
-            out[i] = (math.log(len(value)), self.surprise[code[:-1], code[1:]].mean(), (kind[1:] != kind[:-1]).mean(),
+            out[i] = (math.log(len(value)), self.surprise[code[:-1], code[1:]].sum() / steps, (kind[1:] != kind[:-1]).sum() / steps,
                       -(share * np.log2(share)).sum(), (kind == 1).mean(), (kind == 3).mean(), (kind == 5).mean(),
                       self._covered(value[:64]), value.count("/") + ("://" in before), "." in after[:1],
-                      self.lean.get(self._last_word(before), 0.5), before[-1:] in ("=", ":", '"', "'"), after[:1] in ('"', "'"))
+                      self.lean.get(self._last_word(before), 0.5), before.rstrip()[-1:] in ("=", ":", '"', "'"), after[:1] in ('"', "'"))
         return out
 
 
@@ -132,8 +156,9 @@ class Forest:
 
 def known_findings(findings: DataFrame) -> DataFrame:
     """The findings whose form or surroundings settle them, with label y."""
-    secret = F.rlike("value", F.lit(SECRET_FORM)) | F.rlike("before", F.lit(SECRET_NAME)) & F.rlike("value", F.lit("[0-9]"))
-    harmless = F.rlike("value", F.lit(HARMLESS_FORM)) | F.rlike("before", F.lit(HARMLESS_BEFORE))
+    named, stand_in = F.rlike("before", F.lit(SECRET_BEFORE)), F.rlike("value", F.lit(STAND_IN))
+    secret = F.rlike("value", F.lit(SECRET_FORM)) | named & F.rlike("value", F.lit(SECRET_VALUE)) & ~stand_in
+    harmless = F.rlike("value", F.lit(HARMLESS_FORM)) & ~named | stand_in | F.rlike("before", F.lit(HARMLESS_BEFORE))
     return findings.withColumn("y", F.when(secret, 1).when(harmless, 0)).where(F.col("y").isNotNull())
 
 
