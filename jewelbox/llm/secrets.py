@@ -70,6 +70,7 @@ class Features:
         for before, after in zip(findings["before"], findings["after"]):
             near.update({*re.findall(r"[a-z]{3,}", f"{before} {after}".lower())})
         self.dictionary = {w for w, n in near.items() if n > 1}
+        self.openings = {w[:3] for w in self.dictionary}
         pairs = np.ones((128, 128))
         for word, n in near.items():
             for a, b in zip(word, word[1:]):
@@ -88,21 +89,31 @@ class Features:
         """Share of the characters inside dictionary words, longest first from the left."""
         at, inside, low = 0, 0, value.lower()
         while at < len(low):
-            size = next((n for n in range(min(12, len(low) - at), 2, -1) if low[at:at + n] in self.dictionary), 0)
+            size = 0
+            if low[at:at + 3] in self.openings:
+                size = next((n for n in range(min(12, len(low) - at), 2, -1) if low[at:at + n] in self.dictionary), 0)
             inside, at = inside + size, at + max(1, size)
         return inside / len(low)
 
+    def _key_part(self, value: str) -> str:
+        """The part between slashes that looks least like words; what is shorter than a key counts less."""
+        def strangeness(part: str) -> float:
+            code = np.frombuffer(part.encode("ascii", "replace"), np.uint8)
+            return self.surprise[code[:-1], code[1:]].sum() / max(1, len(code) - 1) * min(len(code), 16)
+
+        return max(value.split("/"), key=strangeness) or value if "/" in value else value
+
     def __call__(self, findings: pd.DataFrame) -> np.ndarray:
         out = np.zeros((len(findings), 13))
         for i, (value, before, after) in enumerate(zip(findings["value"], findings["before"], findings["after"])):
-            value = value[:512]  # the form of a run this long is settled
-            code = np.frombuffer(value.encode("ascii", "replace"), np.uint8)
+            part = self._key_part(value)
+            code = np.frombuffer(part.encode("ascii", "replace"), np.uint8)
             kind = np.digitize(code, [48, 58, 65, 91, 97, 123])  # digits 1, upper 3, lower 5
             steps = max(1, len(code) - 1)
             share = np.bincount(code)[np.unique(code)] / len(code)
             out[i] = (math.log(len(value)), self.surprise[code[:-1], code[1:]].sum() / steps, (kind[1:] != kind[:-1]).sum() / steps,
                       -(share * np.log2(share)).sum(), (kind == 1).mean(), (kind == 3).mean(), (kind == 5).mean(),
-                      self._covered(value[:64]), value.count("/") + ("://" in before), "." in after[:1],
+                      self._covered(part), value.count("/") + ("://" in before), "." in after[:1],
                       self.lean.get(self._last_word(before), 0.5), before.rstrip()[-1:] in ("=", ":", '"', "'"), after[:1] in ('"', "'"))
         return out
 
