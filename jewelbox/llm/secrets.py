@@ -1,7 +1,7 @@
 """Credentials in texts: a wide net of candidates, and a random forest that drops the harmless ones.
 
 Every long run of key characters is a candidate, and so is whatever is assigned
-to a secret's name, however short. Some are settled by their form or by what
+to a secret's name or stands as the password of a URL, however short. Some are settled by their form or by what
 stands before them; the forest learns from those what secrets
 look like (length, character transitions, dictionary coverage, path and
 neighbouring words) and judges all candidates alike.
@@ -31,19 +31,25 @@ SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\\?[\"'`]?\s*[=:]++
 ASSIGNED = re.compile(SECRET_NAME + r"""(?:(?P<quote>\\?["'`])(?!(?P=quote))(?P<quoted>.+?)(?<!\\)(?P=quote)"""
                       r"""|["'`\\]*(?P<bare>(?:(?![&,;]["']?[\w.-]+["']?[=:])\S)+))""")
 
-# Forms that settle a finding: an access key id, a private token or a value with digits assigned to a secret's name ...
+URL_PASSWORD = re.compile(r"://[^\s/?#:@]*+:([^\s/?#@]+)@")
+
+# Forms that settle a finding: an access key id, a private token, a value with digits assigned to a secret's name,
+# or the password of a URL ...
 SECRET_FORM = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$"
 SECRET_BEFORE = SECRET_NAME + r"\\?[\"'`]*$"
 SECRET_VALUE = r"^(?=\S*[0-9])\S{6,}$"
-# ... against plain words (a password may be one), stand-ins for a value, UUIDs and parts of URLs.
+LOGIN_BEFORE = r"://[^\s/?#:@]*:$"
+# ... against plain words (a password may be one), stand-ins for a value, UUIDs and parts of URLs made of words and
+# short numbers. Other parts of URLs may be keys, as in the address of a webhook, or mere ids; the forest judges them.
 STAND_IN = r"(?i)^(null|none|nil|true|false|undefined|str|string|text|\*+|x+|\.+|<[^<>]*>|%\w|\$?\{+[^{}]*\}+|\$\w+)$"
 HARMLESS_FORM = r"^[A-Za-z]?[a-z]+$|^[A-Z]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[-_=/+]+$"
-HARMLESS_BEFORE = r"://\S*$"
+URL_BEFORE = r"://\S*$"
+KEY_LIKE = r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]|[0-9]{9}"
 
 
 def _spans(text: str) -> list[tuple[int, int]]:
     """Where candidates stand; one may lie within another."""
-    spans, at = {m.span() for m in CANDIDATE.finditer(text)}, 0
+    spans, at = {m.span() for m in CANDIDATE.finditer(text)} | {m.span(1) for m in URL_PASSWORD.finditer(text)}, 0
     while m := ASSIGNED.search(text, at):
         if m["quoted"]:
             spans.add(m.span("quoted"))
@@ -168,8 +174,10 @@ class Forest:
 def known_findings(findings: DataFrame) -> DataFrame:
     """The findings whose form or surroundings settle them, with label y."""
     named, stand_in = F.rlike("before", F.lit(SECRET_BEFORE)), F.rlike("value", F.lit(STAND_IN))
-    secret = F.rlike("value", F.lit(SECRET_FORM)) | named & F.rlike("value", F.lit(SECRET_VALUE)) & ~stand_in
-    harmless = F.rlike("value", F.lit(HARMLESS_FORM)) & ~named | stand_in | F.rlike("before", F.lit(HARMLESS_BEFORE))
+    login = F.rlike("before", F.lit(LOGIN_BEFORE)) & F.startswith("after", F.lit("@"))
+    secret = F.rlike("value", F.lit(SECRET_FORM)) | (named & F.rlike("value", F.lit(SECRET_VALUE)) | login) & ~stand_in
+    words_of_url = F.rlike("before", F.lit(URL_BEFORE)) & ~F.rlike("value", F.lit(KEY_LIKE))
+    harmless = F.rlike("value", F.lit(HARMLESS_FORM)) & ~named | stand_in | words_of_url & ~named
     return findings.withColumn("y", F.when(secret, 1).when(harmless, 0)).where(F.col("y").isNotNull())
 
 
