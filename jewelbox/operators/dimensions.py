@@ -47,10 +47,15 @@ def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> Dat
             ))
 
 
-def dim_product(stg_products: DataFrame) -> DataFrame:
-    """The product dimension, keyed by a hash of product_id; the unknown member keeps -1."""
-    key = F.when(F.col("product_id") == UNKNOWN_PRODUCT_ID, F.lit(UNKNOWN_PRODUCT_ID).cast("long")) \
-        .otherwise(surrogate_key("product_id"))
+def dim_product(stg_products: DataFrame, pin_unknown: bool = True) -> DataFrame:
+    """The product dimension, keyed by a hash of product_id; the unknown member keeps -1.
+
+    Without ``pin_unknown`` that member's key is hashed too. Sales of unknown
+    products, keyed -1, then have no parent, and the relationship check warns of them.
+    """
+    key = surrogate_key("product_id")
+    if pin_unknown:
+        key = F.when(F.col("product_id") == UNKNOWN_PRODUCT_ID, F.lit(UNKNOWN_PRODUCT_ID).cast("long")).otherwise(key)
     return stg_products.select(
         key.alias("product_key"), "product_id", "product_name", "sku", "collection",
         "product_type", "category", "gender",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jewelbox.operators import quality, reports
 from jewelbox.operators.customers import market_penetration
+from jewelbox.operators.dimensions import dim_product
 from jewelbox.plans import jobs
 from jewelbox.sources import schemas
 from jewelbox.sources.sinks import write_clustered
@@ -76,6 +77,15 @@ def test_quality_report_counts_seeded_faults(spark):
                     "code -> parent.code": (1, "WARN")}
 
 
+def test_sales_of_unknown_products_warn_unless_their_key_is_pinned(spark, small_dir):
+    fact = jobs.fact_sales_lines(spark, small_dir)
+    unknown = fact.where("product_key = -1").count()
+    for pinned, want in [(True, (0, "PASS")), (False, (unknown, "WARN"))]:
+        products = dim_product(jobs.stage_products(spark, small_dir), pin_unknown=pinned)
+        missing = quality.check_relationship(fact, "product_key", products, "product_key").count()
+        assert (missing, quality._status(missing, "warn")) == want
+
+
 def test_clustered_copy_keeps_groups_together(spark, small_dir, scratch):
     mart = jobs._wh(spark, small_dir).mart_sales_complete
     path = os.path.join(scratch, "clustered")
