@@ -2,8 +2,8 @@
 
 Each distinct shingle set gets a signature of minimum hashes. Documents are
 posted under every coordinate-value pair of their signature, and two of them
-are candidates when they meet under at least ``MATCHES`` of the
-``COORDINATES`` pairs. Those collisions are never counted by merging all
+are candidates when they meet under enough of the ``COORDINATES`` pairs
+(``matches_for``). Those collisions are never counted by merging all
 posting lists: with the pairs of each signature in one global order, rarest
 first, two documents with enough matches must already meet within a short
 prefix, so only prefixes are posted and the long lists of common passages are
@@ -18,6 +18,7 @@ of links rather than all its pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -32,11 +33,24 @@ from jewelbox.operators.components import connected_components
 from jewelbox.session import materialize
 
 COORDINATES = 48
-MATCHES = 28  # a pair with 0.85 similarity has fewer matches about once in a million pairs
+MISSED = 2e-6  # share of the pairs right at the wanted similarity that may have too few matches
 BLOCK_DOCS = 2048  # documents of a posting list compared in one task
 BLOCK_SHINGLES = 1 << 20  # shingles of a candidate cluster held by one task, per side
 
 
+def matches_for(percent: int) -> int:
+    """The most matches that all but ``MISSED`` of the pairs with this similarity have.
+
+    28 of 48 at 85 percent, which 1.8 in a million pairs miss, and 24 at 80 percent, which 0.8 in a million miss.
+    """
+    same, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += math.comb(COORDINATES, n) * same ** n * (1 - same) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return n
+    return COORDINATES
+
+
 class Forest:
     """Union-find over positions 0..n-1 with vectorized lookups."""
 
@@ -79,7 +93,7 @@ def _signed(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFram
                 "marks": [None if i is None else rows[i].astype(np.uint16).tobytes() for i in place]})
 
 
-def _collisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _collisions(batches: Iterator[pd.DataFrame], matches: int) -> Iterator[pd.DataFrame]:
     """A spanning forest of the pairs with enough matches, per run of equal posting lists.
 
     Rows come sorted by list. All lists of a batch are compared at once: step
@@ -90,13 +104,13 @@ def _collisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         last = (rest[["list", "cell"]] != rest[["list", "cell"]].iloc[-1]).any(axis=1).to_numpy()
         cut = int(last.nonzero()[0][-1]) + 1 if last.any() else 0
-        yield _matching_pairs(rest.iloc[:cut])
+        yield _matching_pairs(rest.iloc[:cut], matches)
         rest = rest.iloc[cut:]
     if rest is not None:
-        yield _matching_pairs(rest)
+        yield _matching_pairs(rest, matches)
 
 
-def _matching_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+def _matching_pairs(rows: pd.DataFrame, matches: int) -> pd.DataFrame:
     found: list[tuple[int, int]] = []
     if len(rows):
         docs, node = np.unique(rows["doc"].to_numpy(), return_inverse=True)
@@ -109,7 +123,7 @@ def _matching_pairs(rows: pd.DataFrame) -> pd.DataFrame:
             apart = near[roots[node[near]] != roots[node[near + step]]]
             for at in range(0, len(apart), 1 << 16):
                 a = apart[at:at + (1 << 16)]
-                for i in a[(marks[a] == marks[a + step]).sum(axis=1) >= MATCHES]:
+                for i in a[(marks[a] == marks[a + step]).sum(axis=1) >= matches]:
                     if forest.join(node[i], node[i + step]):
                         found.append((docs[node[i]], docs[node[i + step]]))
             step += 1
@@ -166,7 +180,7 @@ def _in_cells(rows: DataFrame, blocks, doc: str) -> DataFrame:
     return rows.withColumn("blocks", blocks).withColumn("cell", F.explode(pairs)).drop("blocks")
 
 
-def _candidate_clusters(signed: DataFrame) -> DataFrame:
+def _candidate_clusters(signed: DataFrame, matches: int) -> DataFrame:
     """(node, label) clusters of distinct texts linked by enough signature matches."""
     nodes = materialize(
         signed.where(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
@@ -176,17 +190,17 @@ def _candidate_clusters(signed: DataFrame) -> DataFrame:
               .select("doc", F.xxhash64("pos", "col").alias("list")))
     sizes = materialize(posted.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
                         .where(F.col("size") > 1), "minhash-lists")
-    # a document sharing fewer than MATCHES values has no partner; one sharing n meets
-    # every partner within its n - MATCHES + 1 rarest shared values
+    # a document sharing fewer than ``matches`` values has no partner; one sharing n meets
+    # every partner within its n - matches + 1 rarest shared values
     prefixes = (posted.join(sizes, "list").groupBy("doc")
                 .agg(F.sort_array(F.collect_list(F.struct("size", "list"))).alias("shared"))
-                .where(F.size("shared") >= MATCHES)
-                .select("doc", F.inline(F.slice("shared", F.lit(1), F.size("shared") - MATCHES + 1))))
+                .where(F.size("shared") >= matches)
+                .select("doc", F.inline(F.slice("shared", F.lit(1), F.size("shared") - matches + 1))))
     rows = materialize(prefixes, "minhash-prefixes").join(nodes.select("doc", "marks"), "doc")
     celled = _in_cells(rows, F.ceil(F.col("size") / BLOCK_DOCS), "doc")
     pairs = (celled.select("list", "cell", "doc", "marks")
              .repartition("list", "cell").sortWithinPartitions("list", "cell", "doc")
-             .mapInPandas(_collisions, "src long, dst long"))
+             .mapInPandas(lambda batches: _collisions(batches, matches), "src long, dst long"))
     return connected_components(pairs)
 
 
@@ -199,7 +213,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     that smallest one). A null, empty or wordless text has no shingles and is
     linked with nothing; a row without doc_id is kept, with a null component.
     Rows that repeat a doc_id are judged by their own texts. ``percent`` must be
-    80 or more: less similar texts would often have fewer than ``MATCHES``.
+    80 or more: less similar texts have so few matches that unrelated ones would be compared too.
     """
     if percent < 80:
         raise ValueError("near duplicates are found from 80 percent on")
@@ -208,7 +222,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     signed = materialize(docs.mapInPandas(
         lambda batches: _signed(batches, width),
         "doc_id long, n_shingles long, set_key binary, signature array<long>, marks binary"), "minhash-signatures")
-    clusters = materialize(_candidate_clusters(signed), "minhash-clusters")
+    clusters = materialize(_candidate_clusters(signed, matches_for(percent)), "minhash-clusters")
 
     sized = clusters.join(signed.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     weights = materialize(sized.groupBy("label").agg(F.sum("n_shingles").alias("weight")), "minhash-weights")

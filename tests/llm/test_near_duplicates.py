@@ -86,3 +86,10 @@ def test_shingles_of_a_very_long_text_equal_those_of_its_parts(monkeypatch):
     whole = next(shingle_sets([text], 3))
     monkeypatch.setattr("jewelbox.llm.shingles.PIECE_WORDS", 100)
     assert np.array_equal(whole, next(shingle_sets([text], 3)))
+
+
+def test_pairs_right_at_the_threshold_with_few_matches_are_found(spark):
+    # 40 of 50 words in common, and by chance the signatures agree in only 26 of 48 places
+    texts = [" ".join(f"w{i}" for i in range(n, n + 45)) for n in (496650, 496655)]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    assert [r.component_id for r in nd.near_duplicates(docs, 1, 80).collect()] == [0, 0]
