@@ -22,7 +22,7 @@ from jewelbox.llm.shingles import span_hashes
 
 LONGEST = 10_000  # bytes of a text used for fitting
 PER_CLASS = 1200  # labelled documents of each class that the network is fitted on
-WINDOW, STRIDE = 32, 24  # words of a window, and from one window's start to the next
+WINDOW, STRIDE = 32, 16  # words of a window, and from one window's start to the next: some window holds any 17 words whole
 BUCKETS = 1 << 16  # vectors for words, and as many for character sequences
 WIDTH, STATE = 12, 12
 SEQUENCES = (4, 5)  # bytes of a character sequence; a word's ends count as spaces
