@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from jewelbox.llm.alignment import align
+from jewelbox.llm.collocations import collocations
 from jewelbox.llm.decontamination import contamination
 from jewelbox.llm.labelled import fold
+from jewelbox.llm.languages import identify_languages
 from jewelbox.llm.line_dedup import drop_repeated_lines
 from jewelbox.llm.mixing import mix
 from jewelbox.llm.near_duplicates import near_duplicates
@@ -91,3 +95,24 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                                   "rule string, verdict string, level int")
     judged = judge_urls(_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", F.when(F.col("level") == 1, F.col("rule")).alias("rule"), "verdict")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from three of four folds of the known ones."""
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = identify_languages(_table(spark, folder, "documents"), held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"), least=30, longest=4, covered=80, top=2000)
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How tokens of a byte-level and a piece tokenizer correspond in every document.
+
+    Their files lie in the folder ``tokenizers``, by default the one that TOKENIZER_DIR names.
+    """
+    place = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align(_table(spark, folder, "documents"), os.path.join(place, "byte_bpe_50k.json"), os.path.join(place, "piece_bpe_32k.model"))
