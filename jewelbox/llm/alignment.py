@@ -13,6 +13,7 @@ no token: neither tokenizer has a token with a space after another character.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections import Counter
@@ -33,8 +34,8 @@ LONGEST_SPAN = 1 << 12  # a span without a space inside two ranges is tokenized
 FAN_IN = 8  # fragments joined at a time
 KNOWN_SPANS = 200_000  # spans a worker remembers
 SHARD_GROUPS = 1 << 20  # groups per shard
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # what byte-level BPE files split texts at
 GAP = re.compile(r"(?<=\S) (?=\S)")
-TEXT = "number long, doc_id long, groups string"
 FRAGMENT = "number long, part long, doc_id long, valid boolean, cut boolean, head string, closed string, tail string"
 SHARD = ("shard long, pairs array<long>, held array<long>, texts binary, spans binary, pair_of binary, times binary, "
          "pairs_of binary, doc_id array<long>, sums array<array<long>>, sha array<string>")
@@ -102,19 +103,21 @@ class Tokenizers:
 
     def __init__(self, byte_level: str, pieces: str):
         import sentencepiece
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        import tiktoken
 
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        with open(byte_level, encoding="utf-8") as file:
+            model = json.load(file)["model"]
         # byte-level files write printable Latin-1 bytes as themselves and the others as the characters from U+0100 on
         plain = [b for b in range(256) if chr(b).isprintable() and b != 32]
         shown = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*plain}))}
-        if {*shown} != {*pre_tokenizers.ByteLevel.alphabet()}:
-            raise ValueError("unexpected alphabet of byte-level tokens")
-        self.a_bytes = {i: bytes(shown[c] for c in token) if all(c in shown for c in token) else token.encode()
-                        for token, i in self.a.get_vocab().items()}
+        ranks = {bytes(map(shown.get, token)): i for token, i in model["vocab"].items() if {*token} <= {*shown}}
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("merges are not in the order of their tokens' ids")
+        ranks = {token: i for token, i in ranks.items() if i <= merged[-1]}
+        self.a = tiktoken.Encoding(os.path.basename(byte_level), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = {i: token for token, i in ranks.items()}
+        self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         piece = self.b.id_to_piece
         self.b_bytes = [bytes([int(piece(i)[3:5], 16)]) if self.b.is_byte(i) else piece(i).replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size())]
@@ -125,7 +128,7 @@ class Tokenizers:
 
     def tokens(self, text: str) -> tuple[Tokens, Tokens] | None:
         """Tokens of a space and the text; None where they don't spell it."""
-        ids = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text, num_threads=1)
+        ids = self.a.encode_ordinary(" " + text), self.b.encode(text, num_threads=1)
         whole = (" " + text).encode("utf-8", "replace")
         if any(b"".join([own[i] for i in some]) != whole for own, some in zip((self.a_bytes, self.b_bytes), ids)):
             return None
@@ -173,7 +176,7 @@ def _group_texts(batches: Iterator[pa.RecordBatch], files: tuple[str, str]) -> I
     for batch in batches:
         for at in range(0, len(batch), 50):
             some = batch.slice(at, 50)
-            yield pa.RecordBatch.from_pydict({"number": pa.nulls(len(some), pa.int64()), "doc_id": some["doc_id"],
+            yield pa.RecordBatch.from_pydict({"doc_id": some["doc_id"],
                                               "groups": pa.array(both.groups(some["text"].to_pylist()), pa.string())})
 
 
@@ -258,7 +261,7 @@ def _long_groups(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
                  .sortWithinPartitions("number", "part").drop("node").mapInArrow(_join_fragments, FRAGMENT))
         most //= FAN_IN
     groups = F.when(F.col("valid"), F.array_join(F.filter(F.array("head", "closed"), lambda g: g != ""), ";"))
-    return whole.select("number", "doc_id", groups.alias("groups"))
+    return whole.select("doc_id", groups.alias("groups"))
 
 
 def _links(group: str) -> tuple[int, int, dict[int, int]]:
@@ -359,13 +362,13 @@ def align(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     texts = in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"),
                                                F.col("text").cast("string").alias("text"))
     long = F.coalesce(F.length("text") > 2 * RANGE, F.lit(False))
-    grouped = texts.where(~long).mapInArrow(lambda b: _group_texts(b, files), TEXT)
-    if not texts.where(long).isEmpty():
-        grouped = grouped.unionByName(_long_groups(texts.where(long), files))
     kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()),
              "array<array<long>>": pa.list_(pa.list_(pa.int64()))}
     fields = pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in SHARD.split(", "))])
-    shards = materialize(grouped.mapInArrow(lambda b: _link_shards(b, fields), SHARD), "token-links")
+    shards = texts.where(~long).mapInArrow(lambda b: _link_shards(_group_texts(b, files), fields), SHARD)
+    if not texts.where(long).isEmpty():
+        shards = shards.unionByName(_long_groups(texts.where(long), files).mapInArrow(lambda b: _link_shards(b, fields), SHARD))
+    shards = materialize(shards, "token-links")
 
     counts = materialize(shards.select(F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("held").alias("held"))))
                          .groupBy("pair").agg(F.sum("held").alias("count")), "token-pairs")

@@ -15,12 +15,19 @@ needs_files = pytest.mark.skipif(not all(map(os.path.exists, FILES)), reason="no
 
 
 def plain(rows):
-    """Encode each text whole and compare all pairs of tokens."""
+    """Encode each text whole, with the library each file is made for, and compare all pairs of tokens."""
+    from tokenizers import Tokenizer
+    first = Tokenizer.from_file(FILES[0])
+    first.encode_special_tokens = True
     both = alignment.Tokenizers(*FILES)
     out, held = [], Counter()
     for doc, text in rows:
         groups = []
         found = both.tokens(text) if text else None
+        if text:
+            ids = first.encode(" " + text, add_special_tokens=False).ids
+            assert found is None or found[0].ids.tolist() == ids
+            assert (found is None) == (both.b.decode(both.b.encode(text)) != text or "▁" in text)
         if found:
             a, b = ([*zip(t.ids.tolist(), t.ends.tolist())] for t in found)
             last = 0
