@@ -29,6 +29,7 @@ SHARD_BYTES = 1 << 22  # text per shard; a longer text is a shard of its own
 BUFFER = 1 << 21  # sequences a task holds before it hands them over
 BLOCK_KEYS = 1 << 20  # words of text per block of the merged filters
 NUMBERED_APART = 256  # groups of words that are numbered side by side
+RANKED_APART = 256  # parts of a language that are ranked side by side, before the best of each
 SHARD = "shard long, lang string, n long, words array<string>, counts array<long>, codes binary"
 
 
@@ -233,12 +234,12 @@ def collocations(documents: DataFrame, least: int = 30, longest: int = 4, covere
 
 def _ranked(phrases: DataFrame, words: DataFrame, sizes: DataFrame, covered: int, top: int) -> DataFrame:
     known = phrases.unionByName(words.select(F.array("id").alias("phrase"), "f"))
-    part = lambda name, count: known.select(F.col("phrase").alias(name), F.col("f").alias(count))
+    counts_of = lambda name, count: known.select(F.col("phrase").alias(name), F.col("f").alias(count))
     wide = lambda c: F.col(c).cast("decimal(19,0)")
 
     cuts = (phrases.select("phrase", F.col("f").alias("a"), F.explode(F.expr("sequence(1, size(phrase) - 1)")).alias("k"))
             .withColumn("first", F.expr("slice(phrase, 1, k)")).withColumn("rest", F.expr("slice(phrase, k + 1, size(phrase))"))
-            .join(part("first", "l"), "first").join(part("rest", "r"), "rest")
+            .join(counts_of("first", "l"), "first").join(counts_of("rest", "r"), "rest")
             .withColumn("both", wide("l") + wide("r")).withColumn("twice", wide("a") * F.lit(2_000_000).cast("decimal(7,0)"))
             .withColumn("score", F.expr("twice div both")))
     scored = cuts.groupBy("phrase").agg(F.min(F.struct("score", "k", "a", "l", "r")).alias("s")).select("phrase", "s.*")
@@ -254,7 +255,9 @@ def _ranked(phrases: DataFrame, words: DataFrame, sizes: DataFrame, covered: int
     # the best by count alone, ties included, before any phrase is spelt out
     langs = words.select(F.col("id").alias("head"), "lang")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART))).orderBy(F.desc("score"), F.desc("a"))
     leading = materialize(alone.withColumn("head", F.col("phrase")[0]).join(langs, "head")
+                          .withColumn("place", F.rank().over(part)).where(F.col("place") <= top)
                           .withColumn("place", F.rank().over(best)).where(F.col("place") <= top)
                           .select("lang", "phrase", "a", "l", "r", "score"), "phrases-leading")
     spelt = (leading.select("phrase", F.posexplode("phrase").alias("at", "id")).join(words.select("id", "word"), "id")

@@ -76,8 +76,11 @@ def learn_filters(documents: DataFrame, held_out: Column) -> Filters:
     most so. What reaches the driver is bounded by GRAMS rows per language.
     """
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out).select("lang", "text")
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = materialize(usable.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= PER_LANGUAGE)
+    # a share of each language that holds about four times as many texts is picked before the lowest hashes are
+    share = usable.groupBy("lang").agg(F.least(F.lit(1.0), 4 * PER_LANGUAGE / F.count(F.lit(1))).alias("share"))
+    hashed = usable.withColumn("hash", F.xxhash64("text")).join(share, "lang").where(F.col("hash") / 2.0 ** 64 + 0.5 <= F.col("share"))
+    drawn = Window.partitionBy("lang").orderBy("hash", "text")
+    sample = materialize(hashed.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= PER_LANGUAGE)
                          .select("lang", "text"), "language-sample")
     sizes = sample.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     held = (sample.mapInPandas(_texts_with_grams, "lang string, gram long, texts long")
