@@ -153,7 +153,7 @@ class Tokenizers:
         if len(self.known) > KNOWN_SPANS:
             self.known.clear()
         split = [GAP.split(t) if t else [] for t in texts]
-        new = [*{s: None for spans in split for s in spans if s not in self.known}]
+        new = [*set().union(*split).difference(self.known)]
         inner = [s for s in new if not (s[0].isspace() or s[-1].isspace())]
         if inner:
             self._learn(inner)
@@ -161,7 +161,7 @@ class Tokenizers:
             if span not in self.known:
                 self._learn([span])
         for spans in split:
-            groups = [self.known[s] for s in spans]
+            groups = [*map(self.known.get, spans)]
             yield ";".join(groups) if groups and None not in groups else None
 
 
@@ -264,6 +264,18 @@ def _long_groups(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
     return whole.select("doc_id", groups.alias("groups"))
 
 
+class Codes(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key) -> int:
+        self[key] = code = len(self)
+        return code
+
+
+def _code_type(codes: int) -> np.dtype:
+    return np.min_scalar_type(max(0, codes - 1))
+
+
 def _links(group: str) -> tuple[int, int, dict[int, int]]:
     """Tokens of both sides, and how often each pair of ids is linked."""
     a, b = ([*map(int, side.split(","))] for side in group.split("|"))
@@ -276,13 +288,13 @@ def _links(group: str) -> tuple[int, int, dict[int, int]]:
 def _link_shards(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Shards of texts whose groups, and whose groups' pairs, stand once each."""
     numbers = shard_numbers()
-    groups: dict[str, int] = {}
+    groups = Codes()
     docs, texts = [], []
 
     def flush() -> pa.RecordBatch:
         links = [_links(g) for g in groups]
-        pairs: dict[int, int] = {}
-        pair_of = np.array([pairs.setdefault(p, len(pairs)) for _, _, own in links for p in own], np.int32)
+        pairs = Codes()
+        pair_of = np.array([pairs[p] for _, _, own in links for p in own], np.int32)
         times = np.array([n for _, _, own in links for n in own.values()], np.int64)
         pairs_of = np.array([len(own) for _, _, own in links], np.int64)
         first = np.cumsum(pairs_of) - pairs_of
@@ -298,7 +310,7 @@ def _link_shards(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
             held[np.unique(pair_of[at])] += 1  # once a text
         row = {"shard": next(numbers), "pairs": [*pairs], "held": held.tolist(),
                "texts": np.array([len(s) for _, s in texts], np.int64).tobytes(),
-               "spans": b"".join(s.tobytes() for _, s in texts), "pair_of": pair_of.tobytes(), "times": times.tobytes(),
+               "spans": b"".join(s.astype(_code_type(len(groups))).tobytes() for _, s in texts), "pair_of": pair_of.tobytes(), "times": times.tobytes(),
                "pairs_of": pairs_of.tobytes(), "doc_id": [*docs], "sums": sums, "sha": [sha for sha, _ in texts]}
         return pa.RecordBatch.from_pylist([row], schema)
 
@@ -308,7 +320,7 @@ def _link_shards(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
             own = text.split(";") if text else []
             docs.append(doc)
             texts.append((hashlib.sha256(text.encode()).hexdigest() if text else "",
-                          np.array([groups.setdefault(g, len(groups)) for g in own], np.int32)))
+                          np.fromiter(map(groups.__getitem__, own), np.int32, len(own))))
             size += len(own) + 1
             if size > SHARD_GROUPS:
                 yield flush()
@@ -323,7 +335,8 @@ def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             read = lambda name, kind: np.frombuffer(batch[name][row].as_buffer(), kind)
-            texts, spans, pairs_of = read("texts", np.int64), read("spans", np.int32), read("pairs_of", np.int64)
+            texts, pairs_of = read("texts", np.int64), read("pairs_of", np.int64)
+            spans = read("spans", _code_type(len(pairs_of)))
             pair_of, times = read("pair_of", np.int32), read("times", np.int64)
             sums = np.array(batch["sums"][row].as_py(), np.int64)
             for name in ("count", "best"):
