@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from ..functions.time import LAST_SECOND, as_date, event_ts, utc_date
 from .catalog import UNKNOWN_PRODUCT_ID
 from .dimensions import CALENDAR_END, CALENDAR_START, in_calendar
+from .lookup import join_lookup
 from .staging import CHECKOUT, STAGED_COLUMNS, filter_checkouts
 
 
@@ -87,20 +88,22 @@ def completeness_profile(lines: DataFrame, cols: list[str] | None = None) -> Dat
 def orphan_audit(lines: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Orders and lines whose product is missing from the cleaned catalog.
 
-    Lines are flagged by a left join to the catalog's ids; adaptive execution
-    broadcasts the catalog when it is small and splits best-seller skew when
-    it is not. All four counts come from one aggregate.
+    Lines are counted per product before the join with the catalog, which a
+    best seller thus enters as one row. Only lines of missing products are
+    read again for their orders.
     """
-    ids = (stg_products.where(F.col("product_id") != UNKNOWN_PRODUCT_ID)
-           .select(F.col("product_id").alias("__pid")).distinct()
-           .withColumn("__known", F.lit(True)))
-    flagged = lines.join(ids, lines["product_id"] == ids["__pid"], "left")
-    orphan = F.col("__known").isNull()
-    return flagged.agg(
-        F.count_distinct(F.when(orphan, F.col("order_id"))).alias("orphan_orders"),
-        F.count_if(orphan).alias("orphan_lines"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count(F.lit(1)).alias("total_lines"))
+    ids = stg_products.where(F.col("product_id") != UNKNOWN_PRODUCT_ID).select("product_id")
+    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    missing = per_product.join(ids, "product_id", "left_anti")
+    totals = lines.agg(F.count_distinct("order_id").alias("total_orders"), F.count(F.lit(1)).alias("total_lines"))
+    orders = join_lookup(lines.select("order_id", "product_id", "mongo_id"),
+                         missing.where(F.col("product_id").isNotNull())
+                         .select(F.col("product_id").alias("__pid"), F.lit(True).alias("__missing")),
+                         "product_id", "__pid", spread_by="mongo_id")
+    orphans = orders.where(F.col("__missing") | F.col("product_id").isNull())
+    one = (totals.unionByName(missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_lines")), allowMissingColumns=True)
+           .unionByName(orphans.agg(F.count_distinct("order_id").alias("orphan_orders")), allowMissingColumns=True))
+    return one.agg(*[F.max(c).alias(c) for c in ("orphan_orders", "orphan_lines", "total_orders", "total_lines")])
 
 
 def warehouse_profile(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,

@@ -3,9 +3,9 @@
 A check names a table, a column and a rule; running it counts the rows (or
 values) that violate the rule. Row-level rules of one table (not NULL,
 accepted values, expressions) are fused into a single aggregate per table;
-uniqueness takes one grouped count; relationships take one left join per
-parent, all folded into one aggregate over the child. Only counts reach the
-driver.
+uniqueness takes one grouped count; a relationship counts the child's rows per
+key first, so that one row per key reaches the join with the parent, however
+many lines a best seller has. Only counts reach the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .catalog import ACCEPTED_CATALOG_CURRENCIES
+from .catalog import ACCEPTED_CATALOG_CURRENCIES, UNKNOWN_PRODUCT_ID
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class Check:
     rule: str | None = None  # expression text for kind == "expression"
     values: tuple = ()
     parent: str | None = None  # "table.column" for relationships
+    placeholders: tuple = ()  # parent keys that stand for "unknown" and so are no parents
     layer: str = ""
 
     @property
@@ -91,7 +92,7 @@ DECLARED_CHECKS: list[Check] = [
          "fact"),
     Check("fact_sales_lines", "relationship", "date_key", parent="dim_date.date_key", layer="fact"),
     Check("fact_sales_lines", "relationship", "product_key", parent="dim_product.product_key",
-          severity="warn", layer="fact"),
+          placeholders=(UNKNOWN_PRODUCT_ID,), severity="warn", layer="fact"),
     Check("fact_sales_lines", "relationship", "user_id", parent="dim_customer.user_id",
           layer="fact"),
     Check("fact_sales_lines", "relationship", "store_id", parent="dim_store.store_id",
@@ -154,11 +155,17 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
 
 
-def check_relationship(child: DataFrame, col: str, parent: DataFrame, field_: str) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row."""
-    keys = parent.select(F.col(field_).alias("__k")).distinct()
-    return (child.where(F.col(col).isNotNull())
-            .join(keys, F.col(col) == keys["__k"], "left_anti"))
+def check_relationship(child: DataFrame, col: str, parent: DataFrame, field_: str,
+                       placeholders: tuple = ()) -> DataFrame:
+    """Non-NULL keys of the child that no parent row has, each with its number of rows ``n``.
+
+    Parent keys among ``placeholders`` (an unknown member, say) don't count.
+    """
+    keys = parent.select(F.col(field_).alias("__k"))
+    if placeholders:
+        keys = keys.where(~F.col("__k").isin(*placeholders))
+    counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(keys, F.col(col) == F.col("__k"), "left_anti")
 
 
 def check_accepted_values(df: DataFrame, col: str, values) -> DataFrame:
@@ -181,8 +188,7 @@ def violation_counts(tables: dict[str, DataFrame], checks: list[Check],
     """One (slot, n) row per check, plus one per table in ``count_tables``.
 
     Row-level checks of a table share one aggregate (one scan); each
-    uniqueness check is a grouped count; the relationship checks of a child
-    table are left joins folded into one aggregate. All of them are unioned
+    uniqueness and relationship check is a grouped count. All of them are unioned
     into a single small frame, so one Spark job runs every check of a layer.
     Slots are check positions; table row counts use negative slots.
     """
@@ -208,21 +214,10 @@ def violation_counts(tables: dict[str, DataFrame], checks: list[Check],
             if c.kind == "unique":
                 dup = check_unique(df, c.column).agg(F.count(F.lit(1)).alias("n"))
                 parts.append(dup.select(F.lit(i).alias("slot"), F.col("n").cast("long")))
-        rel = [i for i in idxs if checks[i].kind == "relationship"]
-        if rel:
-            joined, flags = df, []
-            for i in rel:
-                c = checks[i]
+            if c.kind == "relationship":
                 ptable, pcol = c.parent.split(".")
-                keys = (tables[ptable].select(F.col(pcol).alias(f"__k{i}")).distinct()
-                        .withColumn(f"__hit{i}", F.lit(True)))
-                joined = joined.join(keys, joined[c.column] == keys[f"__k{i}"], "left")
-                flags.append(F.count_if(F.col(c.column).isNotNull() & F.col(f"__hit{i}").isNull())
-                             .alias(f"c{i}"))
-            row = joined.agg(*flags)
-            parts.append(row.select(F.explode(F.map_from_arrays(
-                F.array(*[F.lit(int(a[1:])) for a in row.columns]),
-                F.array(*[F.col(a).cast("long") for a in row.columns]))).alias("slot", "n")))
+                orphans = check_relationship(df, c.column, tables[ptable], pcol, c.placeholders)
+                parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(F.lit(i).alias("slot"), "n"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

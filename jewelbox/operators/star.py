@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ..functions.keys import surrogate_key
 from ..functions.prices import PRICE_DECIMAL, exact_price_from_text
 from .catalog import UNKNOWN_PRODUCT_ID
+from .lookup import join_lookup
 
 MONEY = T.DecimalType(38, 9)
 RATE = T.DecimalType(15, 9)
@@ -47,20 +48,20 @@ def lookup_product_key(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Add product_key by product_id; products missing from the catalog get -1."""
     keys = unique_on(dim_product.select(F.col("product_id").alias("__pid"),
                                         F.col("product_key").alias("__pk")), "__pid")
-    joined = lines.join(keys, lines["product_id"] == keys["__pid"], "left")
+    joined = join_lookup(lines, keys, "product_id", "__pid", spread_by="mongo_id")
     return joined.withColumn(
         "product_key", F.coalesce(F.col("__pk"), F.lit(UNKNOWN_PRODUCT_ID).cast("long"))
-    ).drop("__pid", "__pk")
+    ).drop("__pk")
 
 
 def geolocate(lines: DataFrame, stg_ips: DataFrame) -> DataFrame:
     """Add location_key by exact IP text; an unknown IP stays NULL.
 
-    The IP table has one row per IP, so the join never adds rows. Its size
-    grows with traffic, so the join method is left to adaptive execution.
+    The IP table has one row per IP, so the join never adds rows. It grows with
+    traffic, and lines that share an IP or have none spread over all tasks.
     """
     ips = stg_ips.select(F.col("ip_address").alias("__ip"), "location_key")
-    return lines.join(ips, lines["ip_address"] == ips["__ip"], "left").drop("__ip")
+    return join_lookup(lines, ips, "ip_address", "__ip", spread_by="mongo_id")
 
 
 def money_product(amount: F.Column, rate: F.Column) -> F.Column:
@@ -129,12 +130,11 @@ def mart_sales_complete(fact: DataFrame, dim_date: DataFrame, dim_product: DataF
                         dim_currency_rate: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Left-join the fact to all six dimensions into one wide line-level table.
 
-    No join is hinted: the planner broadcasts sides whose measured size is
-    under the broadcast threshold (calendar, rates, stores), and adaptive
-    execution re-plans the large ones (customers, products, locations) from
-    runtime sizes and splits skewed partitions, such as best-selling products
-    or lines without a location. Each dimension is declared unique on its key,
-    so a report that reads no column of a dimension does not join it at all.
+    The planner broadcasts small dimensions (calendar, rates, stores). Large
+    ones (customers, products, locations) are joined so that a best-selling
+    product or lines without a location spread over all tasks (``lookup``).
+    Dimensions are declared unique on their keys, so a report that reads no
+    column of a small one does not join it at all.
     """
     d = unique_on(_prefixed(dim_date, "date_key", {
         "date_key": "__cal_key", "year": "order_year", "quarter": "order_quarter",
@@ -163,9 +163,8 @@ def mart_sales_complete(fact: DataFrame, dim_date: DataFrame, dim_product: DataF
     m = m.join(d, m["__fact_date_key"] == d["__date_key"], "left")
     m = m.join(r, m["currency_code"] == r["__currency_code"], "left")
     m = m.join(s, m["store_id"] == s["__store_id"], "left")
-    m = m.join(p, m["product_key"] == p["__product_key"], "left")
-    m = m.join(loc, m["location_key"] == loc["__location_key"], "left")
-    m = m.join(c, m["user_id"] == c["__user_id"], "left")
+    for table, on in ((p, "product_key"), (loc, "location_key"), (c, "user_id")):
+        m = join_lookup(m, table, on, f"__{on}", spread_by="sales_order_item_key")
 
     m = m.select("*", F.col("__cal_key").alias("date_key"), *customer_tenure(), *line_flags())
     return m.select(*MART_COLUMNS, *keep)

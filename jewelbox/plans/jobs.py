@@ -21,6 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audits, catalog, customers, geo, marketing, quality, reports, staging
+from ..operators.lookup import fits_broadcast
 from ..sources import load_sources
 from ..sources.readers import read_event_arrivals, source_path
 from ..sources.sinks import publish_view, write_clustered, write_table
@@ -45,6 +46,27 @@ class SnapshotWarehouse(Warehouse):
     def lines(self) -> DataFrame:
         return self._snapshot("staged_lines", super().lines)
 
+    def _stored_if_large(self, name: str) -> DataFrame:
+        """A dimension too large to broadcast is stored, as joins read it more than once."""
+        df = getattr(Warehouse, name).func(self)
+        return df if fits_broadcast(df) else self._snapshot(name, df)
+
+    @cached_property
+    def stage_ip_locations(self) -> DataFrame:
+        return self._stored_if_large("stage_ip_locations")
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return self._stored_if_large("dim_product")
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return self._stored_if_large("dim_customer")
+
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return self._stored_if_large("dim_location")
+
     @cached_property
     def fact_sales_lines(self) -> DataFrame:
         return self._snapshot("fact", Warehouse.fact_sales_lines.func(self))

@@ -3,8 +3,9 @@
 ``Warehouse`` holds every model as a lazy DataFrame over the raw sources, so
 a report asks for ``wh.mart_sales_complete`` and Catalyst plans the whole
 chain, pruning columns each report does not use. ``build_warehouse`` runs the
-models layer by layer, persisting each layer once, checking it, and writing
-only tables that no failed error-level check sits upstream of.
+models layer by layer: each table is stored as a new version, the checks read
+what was stored, and at the end the versions are published, except those of
+tables built from one that failed an error-level check.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..operators import catalog, dimensions, geo, quality, staging, star
-from ..session import materialize, path_exists, work_dir
+from ..session import materialize, work_dir
 from ..sources import Sources, load_sources
 from ..sources.sinks import write_partitioned, write_table
-from ..sources.versions import write_version
+from ..sources.versions import (latest_version, publish_version, read_version, store_version,
+                                write_version)
 
 # Lineage columns kept with staged lines for the jobs that need them.
 LINE_LINEAGE = ("cart_position", "raw_price", "raw_currency", "user_id_db", "time_stamp")
@@ -167,9 +169,12 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+PARTITIONED_BY = {"mart_sales_complete": "order_date"}
+
+
 def store_model(name: str, df: DataFrame, path: str) -> None:
-    if name == "mart_sales_complete":
-        write_partitioned(df, path, "order_date", grain="day")
+    if name in PARTITIONED_BY:
+        write_partitioned(df, path, PARTITIONED_BY[name])
     else:
         write_table(df, path)
 
@@ -193,50 +198,47 @@ class BuildResult:
 def build_warehouse(sources: Sources, out_dir: str, checks=None, gate: bool = True,
                     models: list[str] | None = None,
                     stored: dict[str, DataFrame] | None = None) -> BuildResult:
-    """Rebuild the warehouse layer by layer into ``out_dir``.
-
-    Each layer is persisted once (so checks, row counts and the write share
-    one computation), checked, and written in full. A table is withheld, not
-    written, when an error-level check failed on it or on anything upstream;
-    warnings pass. ``models`` restricts the rebuild to some models, the rest
-    coming from ``stored`` (tables read back from an earlier build) or, if not
-    stored, from the sources.
+    """Rebuild the warehouse layer by layer into versioned tables under ``out_dir``.
+
+    Every model is computed once and stored as a new version of its table;
+    later models, row counts and checks read that. When all are done, the new
+    versions are published one after the other, sources before what is built
+    from them. So a build that stops keeps every table as it was. Where an
+    error-level check failed, tables built from the failing one, directly or
+    through others, are withheld: their published version stays. Warnings
+    pass. ``models`` restricts the rebuild to some models, the rest coming from
+    ``stored`` (tables of an earlier build) or else from the sources.
+
+    ``sources.versions.read_version(spark, f"{out_dir}/{model}")`` reads a table.
     """
     checks = quality.DECLARED_CHECKS if checks is None else checks
     selected = list(models or BUILD_ORDER)
     result = BuildResult(out_dir)
-    failed: set[str] = set()
-    built: dict[str, DataFrame] = {}
     wh = Warehouse(sources, overrides=stored)
-    persisted: list[DataFrame] = []
+    versions: dict[str, tuple[int, StructType]] = {}
     for layer, names in LAYERS.items():
         names = [n for n in names if n in selected]
         if not names:
             continue
         for name in names:
             df = wh.lines if name == "stage_sales_lines" else wh.model(name)
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(df)
-            built[name] = df
-            wh.overrides[name] = df
+            number = store_version(df, os.path.join(out_dir, name), PARTITIONED_BY.get(name))
+            versions[name] = number, df.schema
+            wh.overrides[name] = read_version(wh.spark, os.path.join(out_dir, name), number, df.schema)
             if name == "stage_sales_lines":
-                wh.__dict__["lines"] = df
+                wh.__dict__["lines"] = wh.overrides[name]
         layer_checks = [c for c in checks if c.table in names]
         parents = {c.parent.split(".")[0] for c in layer_checks if c.kind == "relationship"}
-        tables = {n: wh.model(n) for n in parents} | {n: built[n] for n in names}
-        res, counts = quality.run_checks(tables, layer_checks, count_tables=tuple(names))
+        res, counts = quality.run_checks(wh.tables({*parents, *names}), layer_checks, count_tables=tuple(names))
         result.check_results += res
         result.row_counts.update(counts)
-        failed |= {c.table for c, n in res if n and c.severity != "warn"}
-        for name in names:
-            blocked = (upstream_of(name) | {name}) & failed
-            if gate and blocked:
-                result.withheld.append(name)
-                continue
-            store_model(name, built[name], os.path.join(out_dir, name))
+    failed = {c.table for c, n in result.check_results if n and c.severity != "warn"}
+    for name, (number, schema) in versions.items():
+        if gate and upstream_of(name) & failed:
+            result.withheld.append(name)
+        else:
+            publish_version(wh.spark, os.path.join(out_dir, name), number, schema)
             result.published.append(name)
-    for df in persisted:
-        df.unpersist()
     return result
 
 
@@ -255,26 +257,26 @@ def rebuild_selected(spark: SparkSession, sources: Sources, out_dir: str, model:
     stored = {}
     for name in BUILD_ORDER:
         path = os.path.join(out_dir, name)
-        if name not in chosen and path_exists(spark, path):
-            stored[name] = spark.read.parquet(path)
+        if name not in chosen and latest_version(spark, path):
+            stored[name] = read_version(spark, path)
     return build_warehouse(sources, out_dir, gate=gate,
                            models=[m for m in BUILD_ORDER if m in chosen], stored=stored)
 
 
 def write_if_valid(name: str, df: DataFrame, path: str, parents: dict[str, DataFrame],
                    checks=None) -> "quality.Verdict":
-    """Write ``df`` only when none of its error-level checks fail; warnings pass.
+    """Replace the table at ``path`` only when none of the error-level checks fail; warnings pass.
 
-    ``df`` is persisted, checked, then written from the same persisted rows,
-    so the checked rows are the written rows; on an error nothing is written
-    and whatever is stored at ``path`` stays as it was.
+    ``df`` is stored as a new version, the checks read what was stored, and
+    only then it is published; otherwise the version before it stays the
+    table (``sources.versions``).
     """
     checks = quality.select_checks(checks, tables=[name])
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    verdict = quality.Verdict(quality.run_checks({**parents, name: df}, checks))
+    number = store_version(df, path, PARTITIONED_BY.get(name))
+    stored = read_version(df.sparkSession, path, number, df.schema)
+    verdict = quality.Verdict(quality.run_checks({**parents, name: stored}, checks))
     if verdict.errors == 0:
-        store_model(name, df, path)
-    df.unpersist()
+        publish_version(df.sparkSession, path, number, df.schema)
     return verdict
 
 

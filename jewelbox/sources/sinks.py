@@ -1,8 +1,12 @@
-"""Table writers: full replace, day partitions, clustered copies."""
+"""Writers of table files: plain, by day, clustered.
+
+Each writes a new folder and fails where one exists: a stored table is never
+overwritten in place. ``versions`` replaces tables on top of these.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,8 +17,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> str:
-    """Replace a stored table in full."""
-    df.write.mode("overwrite").parquet(path)
+    """Store a table in a new folder."""
+    df.write.parquet(path)
     return path
 
 
@@ -25,8 +29,7 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
     Rows are rebalanced by the partition value first, so each folder gets
     few files: adaptive execution packs small days into one task and splits
     a day that holds a large share of the rows over several tasks (several
-    files in that day's folder) instead of writing it from one task. The
-    whole table is replaced.
+    files in that day's folder) instead of writing it from one task.
     """
     part_col = date_col
     if grain == "month":
@@ -35,9 +38,7 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "order_date",
     elif grain != "day":
         raise ValueError(f"unknown grain {grain!r}")
     (df.hint("rebalance", part_col)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "static")
-       .partitionBy(part_col)
+       .write.partitionBy(part_col)
        .parquet(path))
     return path
 
@@ -55,9 +56,5 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], tiebreak: list[st
     keys = [F.col(c).asc_nulls_last() for c in [*cols, *tiebreak]]
     (df.repartitionByRange(n, *keys)
        .sortWithinPartitions(*keys)
-       .write.mode("overwrite").parquet(path))
+       .write.parquet(path))
     return path
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -4,7 +4,7 @@ WITH r AS (
               AND f.date_key NOT IN (SELECT date_key FROM dim_date)) AS failing_rows
     UNION ALL SELECT 'product_key', 'dim_product.product_key', 'warn',
            (SELECT count(*) FROM fact f WHERE f.product_key IS NOT NULL
-              AND f.product_key NOT IN (SELECT product_key FROM dim_product))
+              AND f.product_key NOT IN (SELECT product_key FROM dim_product WHERE product_key <> -1))
     UNION ALL SELECT 'user_id', 'dim_customer.user_id', 'error',
            (SELECT count(*) FROM fact f WHERE f.user_id IS NOT NULL
               AND f.user_id NOT IN (SELECT user_id FROM dim_customer))

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from events_fixture import domains_df, events_df, ips_df, products_df, rates_df
@@ -10,6 +11,7 @@ from jewelbox.plans import jobs
 from jewelbox.plans.warehouse import (BUILD_ORDER, Warehouse, build_warehouse,
                                       publish_fact_if_valid, rebuild_selected)
 from jewelbox.sources import Sources, load_sources
+from jewelbox.sources.versions import latest_version, read_version
 
 
 def _sources(spark, events=None):
@@ -19,12 +21,37 @@ def _sources(spark, events=None):
 
 def test_build_withholds_downstream_of_errors(spark, scratch):
     # The made-up events hold a NULL event time and a 'Ucretsiz' currency, so
-    # the staged lines fail error-level checks and everything built on them is withheld.
+    # the staged lines fail error-level checks: they are stored, and everything built on them is withheld.
     res = build_warehouse(_sources(spark), scratch)
     assert set(res.row_counts) == set(BUILD_ORDER)
-    assert "stage_sales_lines" in res.withheld and "mart_sales_complete" in res.withheld
-    assert "stage_products" in res.published and "dim_date" in res.published
-    assert not os.path.exists(os.path.join(scratch, "fact_sales_lines"))
+    assert "fact_sales_lines" in res.withheld and "mart_sales_complete" in res.withheld
+    assert {"stage_sales_lines", "stage_products", "dim_date"} <= {*res.published}
+    assert latest_version(spark, os.path.join(scratch, "stage_sales_lines")) == 1
+    assert latest_version(spark, os.path.join(scratch, "fact_sales_lines")) == 0
+
+
+def test_a_stopped_build_keeps_every_table(spark, scratch, monkeypatch):
+    ev = events_df(spark).where(F.col("time_stamp").isNotNull())
+    build_warehouse(_sources(spark, ev), scratch, gate=False)
+    read = lambda: {name: sorted(map(str, read_version(spark, os.path.join(scratch, name)).collect())) for name in BUILD_ORDER}
+    before = read()
+    fewer = ev.where(F.col("mongo_id") == ev.first().mongo_id)
+    for stop_at in range(2, 5):  # after one, two and three layers
+        layers = iter(range(1, 5))
+
+        def run_checks(*args, **kw):
+            if next(layers) == stop_at:
+                raise RuntimeError("stopped")
+            return checks(*args, **kw)
+
+        checks = quality.run_checks
+        with monkeypatch.context() as m:
+            m.setattr(quality, "run_checks", run_checks)
+            with pytest.raises(RuntimeError):
+                build_warehouse(_sources(spark, fewer), scratch, gate=False)
+        assert read() == before
+    build_warehouse(_sources(spark, fewer), scratch, gate=False)
+    assert len(read()["fact_sales_lines"]) < len(before["fact_sales_lines"])
 
 
 def test_clean_build_publishes_everything(spark, scratch):
@@ -32,7 +59,7 @@ def test_clean_build_publishes_everything(spark, scratch):
     res = build_warehouse(_sources(spark, ev), scratch, checks=[
         c for c in quality.DECLARED_CHECKS if c.table != "fact_sales_lines" or c.kind != "relationship"])
     assert res.withheld == [] and res.published == BUILD_ORDER
-    mart = spark.read.parquet(os.path.join(scratch, "mart_sales_complete"))
+    mart = read_version(spark, os.path.join(scratch, "mart_sales_complete"))
     assert mart.count() == res.row_counts["mart_sales_complete"]
     plan = mart.where(F.col("order_date") == "2020-06-04")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_date" in plan
@@ -45,16 +72,16 @@ def test_warnings_do_not_block(spark, scratch):
     unknown[0], unknown[12] = "e9", [("999", "5", 1, "$")]  # product missing from the catalog
     ev = events_df(spark, [tuple(base), tuple(unknown)])
     row = publish_fact_if_valid(Warehouse(_sources(spark, ev)), os.path.join(scratch, "a")).first()
-    # The unknown product maps to the -1 member, which the product dimension holds.
-    assert (row.error_checks_failed, row.warn_checks_failed, row.written) == (0, 0, True)
-    assert spark.read.parquet(os.path.join(scratch, "a")).count() == 3
+    # The unknown product maps to the -1 member, which is no parent.
+    assert (row.error_checks_failed, row.warn_checks_failed, row.written) == (0, 1, True)
+    assert read_version(spark, os.path.join(scratch, "a")).count() == 3
 
     pounds = base[:]
     pounds[0], pounds[12] = "e8", [("100", "5", 1, "£")]  # GBP has no rate in the seed here
     ev = events_df(spark, [tuple(base), tuple(pounds)])
-    row = publish_fact_if_valid(Warehouse(_sources(spark, ev)), os.path.join(scratch, "b")).first()
+    row = publish_fact_if_valid(Warehouse(_sources(spark, ev)), os.path.join(scratch, "a")).first()
     assert row.error_checks_failed == 1 and not row.written
-    assert not os.path.exists(os.path.join(scratch, "b"))
+    assert latest_version(spark, os.path.join(scratch, "a")) == 1  # as published before
 
 
 def test_verdict_counts_warnings_apart():

@@ -77,13 +77,16 @@ def test_quality_report_counts_seeded_faults(spark):
                     "code -> parent.code": (1, "WARN")}
 
 
-def test_sales_of_unknown_products_warn_unless_their_key_is_pinned(spark, small_dir):
+def test_sales_of_unknown_products_warn_whether_or_not_their_key_is_pinned(spark, small_dir):
     fact = jobs.fact_sales_lines(spark, small_dir)
     unknown = fact.where("product_key = -1").count()
-    for pinned, want in [(True, (0, "PASS")), (False, (unknown, "WARN"))]:
+    assert unknown == jobs.orphan_audit(spark, small_dir).first().orphan_lines > 0
+    for pinned in (True, False):
         products = dim_product(jobs.stage_products(spark, small_dir), pin_unknown=pinned)
-        missing = quality.check_relationship(fact, "product_key", products, "product_key").count()
-        assert (missing, quality._status(missing, "warn")) == want
+        missing = quality.check_relationship(fact, "product_key", products, "product_key", placeholders=(-1,)).collect()
+        assert [(r.product_key, r.n) for r in missing] == [(-1, unknown)]
+    report = {r.column_name: (r.failing_rows, r.status) for r in jobs.fact_relationship_report(spark, small_dir).collect()}
+    assert report["product_key"] == (unknown, "WARN")
 
 
 def test_clustered_copy_keeps_groups_together(spark, small_dir, scratch):
