@@ -20,7 +20,7 @@ from jewelbox.llm.decontamination import plain_words
 from jewelbox.llm.labelled import labelled_sample
 from jewelbox.llm.shingles import span_hashes
 
-LONGEST = 10_000  # bytes of a text used for fitting
+MOST_BYTES = 4_000_000  # text of each class that the network is fitted on
 PER_CLASS = 1200  # labelled documents of each class that the network is fitted on
 WINDOW, STRIDE = 32, 16  # words of a window, and from one window's start to the next: some window holds any 17 words whole
 BUCKETS = 1 << 16  # vectors for words, and as many for character sequences
@@ -177,7 +177,8 @@ class Network:
         """Fit on documents' labels: a toxic text is judged by its highest window, a clean one by windows drawn from all."""
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(labels))
-        batches = [(Words([texts[i] for i in part]), labels[part]) for part in np.array_split(order, max(1, len(order) // 120))]
+        many = max(1, len(order) // 120, sum(map(len, texts)) // BATCH_CHARS)
+        batches = [(Words([texts[i] for i in part]), labels[part]) for part in np.array_split(order, many)]
         known = self._lean(batches)
         m = {k: np.zeros_like(v) for k, v in self.p.items()}
         v = {k: np.zeros_like(v) for k, v in self.p.items()}
@@ -232,11 +233,14 @@ class Network:
         top, many = self._highest(texts)
         self.lowest = top.min()
         x, w = np.stack([top, many, np.ones(len(top))], axis=1), np.array([1.0, 0.0, 0.0])
-        for _ in range(25):
+        loss = lambda w: weight @ np.logaddexp(0, np.where(labels == 1, -1, 1) * (x @ w)) + 0.25 * ((w - [1, 0, 0]) ** 2).sum()
+        for _ in range(50):
             p = _sigmoid(x @ w)
             slope = x.T @ (weight * (labels - p)) - 0.5 * (w - [1, 0, 0])
             step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(3), slope)
-            w = w + step / max(1, np.abs(step).max())
+            while np.abs(step).max() > 1e-6 and loss(w + step) > loss(w):  # a full step may lead too far
+                step /= 2
+            w = w + step
         self.scale, self.many, self.shift = w
         return self
 
@@ -255,14 +259,15 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, held_out: Column, p
     """Every row of ``documents`` with ``score``, the chance (0 to 1) that its toxic label is 1.
 
     The network is fitted on at most ``per_class`` labelled documents of each
-    class (labels: doc_id, toxic), drawn by hash from the rows where
+    class (labels: doc_id, toxic) and MOST_BYTES of text, drawn by hash from the rows where
     ``held_out``, a condition on labels, is false. A fifth of them turns its
     output into chances, weighted to the share of toxic rows among the labels.
-    Only the text counts, all of its windows included. A null text, or
-    one without words, is scored like the least toxic text of the sample. Without labelled rows of both classes every score is 0.5.
-    A column named score is replaced.
+    Only the text counts, all of its windows included. A null text, or one
+    without words, is scored like the least toxic text of the sample. Without
+    labelled rows of both classes every score is 0.5. A column named score is
+    replaced.
     """
-    sample = labelled_sample(documents, labels, "toxic", held_out, per_class, longest=LONGEST)
+    sample = labelled_sample(documents, labels, "toxic", held_out, per_class, MOST_BYTES)
     y = sample["y"].to_numpy()
     if len(np.unique(y)) < 2:
         return documents.withColumn("score", F.lit(0.5))
