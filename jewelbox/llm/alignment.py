@@ -32,8 +32,8 @@ from jewelbox.session import materialize
 RANGE = 1 << 18  # characters of a long text that one task tokenizes at a time
 LONGEST_SPAN = 1 << 12  # a span without a space inside two ranges is tokenized by both, if no longer than this
 FAN_IN = 8  # fragments joined at a time
-KNOWN_SPANS = 200_000  # spans a worker remembers
-SHARD_GROUPS = 1 << 20  # groups per shard
+KNOWN_SPANS = 100_000  # spans a worker remembers
+SHARD_GROUPS = 1 << 19  # groups per shard
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # what byte-level BPE files split texts at
 GAP = re.compile(r"(?<=\S) (?=\S)")
 FRAGMENT = "number long, part long, doc_id long, valid boolean, cut boolean, head string, closed string, tail string"
@@ -178,6 +178,7 @@ def _group_texts(batches: Iterator[pa.RecordBatch], files: tuple[str, str]) -> I
             some = batch.slice(at, 50)
             yield pa.RecordBatch.from_pydict({"doc_id": some["doc_id"],
                                               "groups": pa.array(both.groups(some["text"].to_pylist()), pa.string())})
+    both.known.clear()  # the worker stays for later stages
 
 
 def ranges(text: str, size: int, longest_span: int) -> Iterator[tuple[str, int, int]]:

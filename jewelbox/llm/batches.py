@@ -7,11 +7,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 RECORDS = 500  # Spark counts rows, not bytes; its usual 10,000 whole texts take much memory
+BYTES = 1 << 24  # of a batch; a longer text is a batch of its own
 
 
 def in_small_batches(documents: DataFrame) -> DataFrame:
-    """``documents``, with the session set to hand over few rows at a time."""
+    """``documents``, with the session set to hand over few rows, and few bytes, at a time."""
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", RECORDS)
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES)
     return documents
 
 
