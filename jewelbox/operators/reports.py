@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.time import as_date
+from .order_days import over_periods
 
 
 def paid(mart: DataFrame) -> DataFrame:
@@ -56,32 +57,25 @@ def ratio_2dp(num: Column | str, den: Column | str, scale_by: int = 1,
     return F.when(den != 0, (hundredths * F.lit("0.01").cast("decimal(2,2)")).cast("double"))
 
 
-def revenue_kpis(mart: DataFrame) -> DataFrame:
-    """Paid orders, revenue, unrounded AOV and units in one row."""
-    agg = paid(mart).agg(
-        orders_count().alias("total_orders"),
-        F.sum("line_total_usd").alias("total_revenue_usd"),
-        F.sum("quantity").alias("total_units_sold"),
-    )
-    return agg.select("total_orders", "total_revenue_usd",
-                      ratio("total_revenue_usd", "total_orders").alias("avg_order_value"),
-                      "total_units_sold")
+def revenue_kpis(days: DataFrame) -> DataFrame:
+    """Paid orders, revenue, unrounded AOV and units in one row, from ``order_days``."""
+    return over_periods(days).select(
+        F.col("orders").alias("total_orders"), F.col("revenue").alias("total_revenue_usd"),
+        ratio("revenue", "orders").alias("avg_order_value"), F.col("units").alias("total_units_sold"))
 
 
-def monthly_revenue(mart: DataFrame) -> DataFrame:
-    """Paid orders, revenue and AOV per calendar month, in date order."""
+def monthly_revenue(days: DataFrame) -> DataFrame:
+    """Paid orders, revenue and AOV per calendar month, in date order, from ``order_days``."""
     keys = ["order_year", "order_month", "order_month_name"]
-    return (paid(mart).groupBy(*keys)
-            .agg(orders_count().alias("orders"), F.sum("line_total_usd").alias("revenue"))
+    return (over_periods(days, *keys)
             .select(*keys, "orders", "revenue", ratio("revenue", "orders").alias("aov"))
             .orderBy(F.col("order_year").asc_nulls_last(), F.col("order_month").asc_nulls_last(),
                      F.col("order_month_name").asc_nulls_last()))
 
 
-def quarterly_yoy(mart: DataFrame) -> DataFrame:
-    """Paid revenue per year and quarter against the same quarter of the previous year present."""
-    q = (paid(mart).groupBy("order_year", "order_quarter")
-         .agg(F.sum("line_total_usd").alias("revenue")))
+def quarterly_yoy(days: DataFrame) -> DataFrame:
+    """Paid revenue per year and quarter against the same quarter of the previous year present, from ``order_days``."""
+    q = days.groupBy("order_year", "order_quarter").agg(F.sum("revenue").alias("revenue"))
     w = Window.partitionBy("order_quarter").orderBy(F.col("order_year").asc_nulls_last())
     prev = F.when(F.col("order_year").isNotNull(), F.lag("revenue").over(w))
     q = q.withColumn("prev_year_revenue", prev)
@@ -93,19 +87,18 @@ def quarterly_yoy(mart: DataFrame) -> DataFrame:
             .orderBy(F.col("order_year").asc_nulls_last(), F.col("order_quarter").asc_nulls_last()))
 
 
-def daily_revenue(mart: DataFrame, start=None, end=None) -> DataFrame:
-    """Paid revenue and orders per order day in ``[start, end]``.
+def daily_revenue(days: DataFrame, start=None, end=None) -> DataFrame:
+    """Paid revenue and orders per order day in ``[start, end]``, from ``order_days``.
 
-    Either bound defaults to the mart's own least or greatest order_date, which
+    Either bound defaults to the least or greatest order_date there is, which
     is the same as leaving that side open.
     """
-    days = paid(mart).where(F.col("order_date").isNotNull())
+    days = days.where(F.col("order_date").isNotNull())
     if start is not None:
         days = days.where(F.col("order_date") >= F.lit(as_date(start)))
     if end is not None:
         days = days.where(F.col("order_date") <= F.lit(as_date(end)))
-    return (days.groupBy("order_date")
-            .agg(F.sum("line_total_usd").alias("revenue"), orders_count().alias("orders")))
+    return over_periods(days, "order_date").select("order_date", "revenue", "orders")
 
 
 def period_comparison(mart: DataFrame, start="2025-01-01", end="2025-06-30") -> DataFrame:
@@ -225,17 +218,28 @@ def free_vs_paid(mart: DataFrame) -> DataFrame:
     )))
 
 
+def _best_groups(sales: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The lines of the ``k`` groups with the most revenue, with that revenue.
+
+    Ranking needs only sums. Distinct orders, which shuffle every order id,
+    are then left to count for the best groups alone.
+    """
+    best = (sales.groupBy(*keys).agg(F.sum("line_total_usd").alias("revenue"))
+            .orderBy(F.col("revenue").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in keys]).limit(k)
+            .select("revenue", *[F.col(c).alias(f"__{c}") for c in keys]))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys]
+    return sales.join(F.broadcast(best), same).drop(*[f"__{c}" for c in keys])
+
+
 def top_products(mart: DataFrame, k: int = 20) -> DataFrame:
     """Top ``k`` catalogued products by paid revenue, with orders, units and revenue per unit."""
     keys = ["product_name", "category", "collection"]
-    return (paid_known(mart).groupBy(*keys)
-            .agg(orders_count().alias("orders"), F.sum("quantity").alias("units_sold"),
-                 F.sum("line_total_usd").alias("revenue"))
+    return (_best_groups(paid_known(mart), keys, k).groupBy(*keys, "revenue")
+            .agg(orders_count().alias("orders"), F.sum("quantity").alias("units_sold"))
             .select(*keys, "orders", "units_sold", "revenue",
                     ratio_2dp("revenue", "units_sold").alias("avg_unit_price"))
             .orderBy(F.col("revenue").desc_nulls_last(),
-                     *[F.col(c).asc_nulls_last() for c in keys])
-            .limit(k))
+                     *[F.col(c).asc_nulls_last() for c in keys]))
 
 
 def top_product_names(mart: DataFrame, k: int = 10) -> DataFrame:
@@ -249,23 +253,20 @@ def top_product_names(mart: DataFrame, k: int = 10) -> DataFrame:
 def customer_ltv(mart: DataFrame, k: int = 50) -> DataFrame:
     """Top ``k`` customers by paid revenue with lifetime orders, AOV and lifespan."""
     keys = ["user_id", "customer_first_order_date", "customer_lifetime_orders"]
-    return (paid(mart).groupBy(*keys)
+    return (_best_groups(paid(mart), keys, k).groupBy(*keys, F.col("revenue").alias("total_revenue"))
             .agg(orders_count().alias("orders_in_dataset"),
-                 F.sum("line_total_usd").alias("total_revenue"),
                  F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
             .select(*keys, "orders_in_dataset", "total_revenue",
                     ratio_2dp("total_revenue", "orders_in_dataset").alias("avg_order_value"),
                     "first_order", "last_order",
                     F.datediff("last_order", "first_order").cast("long").alias("customer_lifespan_days"))
-            .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("user_id").asc_nulls_last(),
-                     F.col("customer_first_order_date").asc_nulls_last(),
-                     F.col("customer_lifetime_orders").asc_nulls_last())
-            .limit(k))
+            .orderBy(F.col("total_revenue").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in keys]))
 
 
 def freshness(mart: DataFrame) -> DataFrame:
-    """The newest event time in the mart."""
-    return mart.agg(F.max("event_ts").alias("latest_event_ts"))
+    """The newest event time in the mart, which lies in its newest order day: other days are not read."""
+    newest = mart.agg(F.max("order_date")).scalar()
+    return mart.where(F.col("order_date") == newest).agg(F.max("event_ts").alias("latest_event_ts"))
 
 
 def default_as_of(mart: DataFrame, cap="2025-06-30"):
@@ -303,11 +304,10 @@ def revenue_by_currency(mart: DataFrame) -> DataFrame:
                  F.bool_or(F.col("exchange_rate_to_usd").isNotNull()).alias("has_rate")))
 
 
-def weekday_revenue(mart: DataFrame) -> DataFrame:
-    """Paid orders and revenue per day of the week with the weekend flag."""
+def weekday_revenue(days: DataFrame) -> DataFrame:
+    """Paid orders and revenue per day of the week with the weekend flag, from ``order_days``."""
     keys = ["day_of_week", "day_name", "is_weekend"]
-    return (paid(mart).groupBy(*keys)
-            .agg(orders_count().alias("orders"), F.sum("line_total_usd").alias("revenue"))
+    return (over_periods(days, *keys)
             .select(*keys, "orders", "revenue", ratio("revenue", "orders").alias("aov")))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audits, catalog, customers, geo, marketing, quality, reports, staging
 from ..operators.lookup import fits_broadcast
+from ..operators.order_days import order_days
 from ..sources import load_sources
 from ..sources.readers import read_event_arrivals, source_path
 from ..sources.sinks import publish_view, write_clustered, write_table
@@ -76,12 +77,17 @@ class SnapshotWarehouse(Warehouse):
         """Partitioned by order day, so that reports over a date range read only its days."""
         return _stored(self.spark, "mart_sales_complete", Warehouse.mart_sales_complete.func(self))
 
+    @cached_property
+    def order_days(self) -> DataFrame:
+        """Paid sales per day, from which the reports over time are summed."""
+        return self._snapshot("order_days", order_days(self.mart_sales_complete))
+
 
 def _key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(source_dir)
 
 
-def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
+def _wh(spark: SparkSession, source_dir: str) -> SnapshotWarehouse:
     key = _key(spark, source_dir)
     if key not in _SESSION_WAREHOUSES:
         _SESSION_WAREHOUSES[key] = SnapshotWarehouse.from_dir(spark, source_dir)
@@ -302,19 +308,19 @@ def _mart(spark, source_dir) -> DataFrame:
 
 
 def revenue_kpis(spark, source_dir):
-    return reports.revenue_kpis(_mart(spark, source_dir))
+    return reports.revenue_kpis(_wh(spark, source_dir).order_days)
 
 
 def monthly_revenue(spark, source_dir):
-    return reports.monthly_revenue(_mart(spark, source_dir))
+    return reports.monthly_revenue(_wh(spark, source_dir).order_days)
 
 
 def quarterly_yoy(spark, source_dir):
-    return reports.quarterly_yoy(_mart(spark, source_dir))
+    return reports.quarterly_yoy(_wh(spark, source_dir).order_days)
 
 
 def daily_revenue(spark, source_dir):
-    return reports.daily_revenue(_mart(spark, source_dir))
+    return reports.daily_revenue(_wh(spark, source_dir).order_days)
 
 
 def period_comparison(spark, source_dir):
@@ -374,7 +380,7 @@ def revenue_by_currency(spark, source_dir):
 
 
 def weekday_revenue(spark, source_dir):
-    return reports.weekday_revenue(_mart(spark, source_dir))
+    return reports.weekday_revenue(_wh(spark, source_dir).order_days)
 
 
 def approx_customers_by_country(spark, source_dir):

@@ -1,6 +1,7 @@
 """Whole-warehouse builds, gating, publishing and stored layouts."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,9 +137,10 @@ def test_staging_filters_and_columns_reach_the_scan(spark, small_dir):
 
 
 def test_reports_join_only_the_dimensions_they_read(spark, small_dir):
+    from jewelbox.operators.order_days import order_days
     from jewelbox.operators.reports import monthly_revenue
     mart = Warehouse(load_sources(spark, small_dir)).mart_sales_complete
-    report = monthly_revenue(mart)._jdf.queryExecution().optimizedPlan().toString()
+    report = monthly_revenue(order_days(mart))._jdf.queryExecution().optimizedPlan().toString()
     full = mart._jdf.queryExecution().optimizedPlan().toString()
     # Monthly revenue needs only the rate lookup and the calendar.
     assert report.count("Join") == 2 and full.count("Join") > 6
@@ -148,3 +150,13 @@ def test_reports_over_a_period_read_only_its_days(spark, small_dir):
     for report in (jobs.period_comparison, jobs.slice_metrics):
         plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(order_date" in plan
+
+
+def test_freshness_reads_the_newest_day_and_top_lists_count_orders_of_winners_only(spark, small_dir):
+    plan = jobs.freshness(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "event_ts" in line)
+    assert re.search(r"PartitionFilters: \[isnotnull\(order_date#\d+\), \(order_date#\d+ = .*subquery", scan)
+    for report in (jobs.top_products, jobs.customer_ltv):
+        plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        distinct = plan[:plan.index("Join Inner")]
+        assert "order_id" in distinct and "order_id" not in plan[plan.index("GlobalLimit"):].split("Relation")[0]

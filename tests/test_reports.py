@@ -3,12 +3,14 @@
 import glob
 import math
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from jewelbox.operators import quality, reports
 from jewelbox.operators.customers import market_penetration
 from jewelbox.operators.dimensions import dim_product
+from jewelbox.operators.order_days import CALENDAR, order_days, over_periods
 from jewelbox.plans import jobs
 from jewelbox.sources import schemas
 from jewelbox.sources.sinks import write_clustered
@@ -106,3 +108,22 @@ def test_free_vs_paid_always_two_rows(spark):
     rows = reports.free_vs_paid(empty).collect()
     assert [(r.item_type, r.line_items, r.revenue) for r in rows] == [
         ("Paid Items", 0, None), ("Free Items", 0, 0)]
+
+
+def test_orders_of_any_period_are_counted_exactly(spark):
+    rng = random.Random(2)
+    ids = [None, "", "007", "7", "-7", "7 ", "x7", "9" * 18, "9" * 19, "9" * 40, "0", "63", "64", "127", "128"] + [
+        str(rng.randrange(1, 400)) for _ in range(60)]
+    # Made-up sales: an order may stand on several days.
+    rows = [(rng.choice([None, "2024-01-31", "2024-02-01", "2025-02-01"]), rng.choice(ids), rng.choice([None, 0, 5]), rng.randint(1, 3))
+            for _ in range(900)]
+    mart = spark.createDataFrame(rows, "day string, order_id string, price_usd int, quantity int").select(
+        F.to_date("day").alias("order_date"), F.month(F.to_date("day")).alias("order_month"), "order_id", "price_usd", "quantity",
+        F.col("price_usd").cast("decimal(38,9)").alias("line_total_usd"), *[F.lit(None).cast("int").alias(c) for c in CALENDAR if c != "order_month"])
+    paid = mart.where("price_usd > 0")
+    for keys in ([], ["order_date"], ["order_month"]):
+        got = over_periods(order_days(mart), *keys).collect()
+        want = paid.groupBy(*keys).agg(F.count_distinct("order_id").alias("orders"), F.sum("line_total_usd").alias("revenue"),
+                                       F.sum("quantity").alias("units")).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+    assert [tuple(r) for r in over_periods(order_days(mart.limit(0))).collect()] == [(0, None, None)]
