@@ -2,7 +2,8 @@
 
 Vectors are rotated at random, so that any few dimensions tell about as much
 as any others, and filed under the nearest of a few hundred centres. A query
-visits the lists with the nearest centres. Within a list, distances grow
+visits the lists with the nearest centres, the nearest one first: what it
+finds there bounds the search of all others. Within a list, distances grow
 column block by column block; after each, a hypothesis test on the partial
 distance drops candidates that are very unlikely to end among the nearest.
 Those that remain are measured exactly on the original vectors.
@@ -21,7 +22,7 @@ from jewelbox.session import materialize
 SAMPLE = 20_000  # vectors the centres are fitted on
 VISITED = 0.75  # share of lists a query visits
 COLUMNS = 8  # dimensions added between two tests
-CAUTION = 2.1  # width of the test; at 2.1 about one true neighbour in a thousand is lost
+CAUTION = 3.0  # standard deviations by which a partial distance may exceed that of a neighbour
 CELL = 8192  # vectors of a list scanned by one task at a time
 
 
@@ -51,18 +52,24 @@ def _closest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, ids: np.ndarray,
-         own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, distances) of the nearest ``k`` rows but ``own``, nearest first, ties to smaller ids."""
+         own: int, k: int, bound: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, distances) of the nearest ``k`` rows but ``own``, nearest first, ties to smaller ids.
+
+    Rows farther than ``bound`` may be left out.
+    """
     left = np.flatnonzero(ids != own)
     exact = lambda rows: np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
-    if len(left) > 4 * k:
-        # the k-th of a first few distances is as far as a neighbour can be
-        limit = np.partition(exact(left[:4 * k]), k - 1)[k - 1] ** 2
+    if len(left) > 4 * k or bound < np.inf:
+        limit = bound ** 2
+        if limit == np.inf:
+            # the k-th of a first few distances is as far as a neighbour can be
+            limit = np.partition(exact(left[:4 * k]), k - 1)[k - 1] ** 2
         width, partial = rotated.shape[1], np.zeros(len(left))
         for done in range(0, width, COLUMNS):
             upto = min(done + COLUMNS, width)
             partial = partial + ((rotated[left, done:upto] - rotated_query[done:upto]) ** 2).sum(axis=1)
-            slack = (1 + CAUTION / upto ** 0.5) ** 2 if upto < width else 1 + 1e-9
+            # after a random rotation, the share of a squared distance in some dimensions has a beta distribution
+            slack = 1 + CAUTION * (2 * (width - upto) / (upto * (width + 2))) ** 0.5 + 1e-9
             keep = partial * width / upto <= limit * slack + 1e-12
             left, partial = left[keep], partial[keep]
     far = exact(left)
@@ -88,9 +95,9 @@ def _search(batches: Iterator[pd.DataFrame], rotation: np.ndarray, k: int) -> It
                 block = ids, vectors, np.ascontiguousarray(vectors @ rotation)
             ids, vectors, rotated = block
             found = []
-            for q, vector in zip(asked["vec_id"], asked["vector"]):
+            for q, vector, bound in zip(asked["vec_id"], asked["vector"], asked["bound"]):
                 vector = np.asarray(vector, float)
-                near, far = scan(vector, vector @ rotation, vectors, rotated, ids, q, k)
+                near, far = scan(vector, vector @ rotation, vectors, rotated, ids, q, k, bound)
                 found.append(pd.DataFrame({"query_id": q, "vec_id": near, "score": far}))
             yield pd.concat(found)
 
@@ -117,9 +124,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int = 10, visi
     rows = materialize(rows.where(F.size("vector") == usual.n)
                        .groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("query").alias("query")), "vectors")
 
-    first = rows.select("vector").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()["vector"]
+    drawn = rows.select("vector").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()["vector"]
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(usual.n, usual.n)))[0]
-    sample = np.stack(first).astype(float)
+    sample = np.stack(drawn).astype(float)
     lists = int(min(256, max(1, len(sample) ** 0.5)))
     shared = rows.sparkSession.sparkContext.broadcast((fit_centres(sample, lists), rotation))
     visits = max(1, int(np.ceil(lists * visited)))
@@ -140,13 +147,24 @@ def nearest_neighbours(embeddings: DataFrame, queries: Column, k: int = 10, visi
     filed = materialize(distinct.select("vec_id", "vector", home("vector").alias("list")), "vector-lists")
     parts = filed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CELL).alias("parts"))
     stored = filed.join(F.broadcast(parts), "list").select(  # at most 256 rows
-        "list", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), F.lit(False).alias("query"), "vec_id", "vector")
-    asked = (rows.where("query").select("vec_id", "vector", F.explode(nearby("vector")).alias("list"))
-             .join(F.broadcast(parts), "list")
-             .select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                     F.lit(True).alias("query"), "vec_id", "vector"))
-    found = (stored.unionByName(asked).repartition("list", "part").sortWithinPartitions("list", "part", "query")
-             .mapInPandas(lambda b: _search(b, shared.value[1], k), "query_id long, vec_id long, score double"))
+        "list", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), F.lit(False).alias("query"), "vec_id", "vector",
+        F.lit(None).cast("double").alias("bound"))
+    asked = rows.where("query").select("vec_id", "vector", nearby("vector").alias("lists"))
+
+    def search(queries: DataFrame) -> DataFrame:
+        """What the queries, each with a list and a bound, find there."""
+        placed = (queries.join(F.broadcast(parts), "list")
+                  .select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                          F.lit(True).alias("query"), "vec_id", "vector", "bound"))
+        return (stored.unionByName(placed).repartition("list", "part").sortWithinPartitions("list", "part", "query")
+                .mapInPandas(lambda b: _search(b, shared.value[1], k), "query_id long, vec_id long, score double"))
+
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    ranked = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    first = materialize(ranked(search(asked.select("vec_id", "vector", F.element_at("lists", 1).alias("list"),
+                                                   F.lit(float("inf")).alias("bound")))), "vector-first")
+    bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
+    others = (asked.join(bounds, "vec_id", "left")
+              .select("vec_id", "vector", F.explode(F.slice("lists", 2, visits)).alias("list"),
+                      F.coalesce("bound", F.lit(float("inf"))).alias("bound")))
+    return ranked(first.drop("rank").unionByName(search(others))).select("query_id", "rank", "vec_id", "score")

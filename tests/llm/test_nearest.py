@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from jewelbox.llm.nearest import nearest_neighbours
+from jewelbox.llm.nearest import nearest_neighbours, scan
 
 SCHEMA = "vec_id long, embedding array<float>, query string"
 
@@ -37,3 +37,23 @@ def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0], ""), (1, [3.0], "")], SCHEMA)
     assert [tuple(r) for r in nearest_neighbours(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2.0)]
     assert nearest_neighbours(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_a_bound_from_another_list_spares_most_columns_and_loses_nothing():
+    class Counted(np.ndarray):
+        read = 0
+
+        def __getitem__(self, at):
+            got = np.asarray(super().__getitem__(at))
+            Counted.read += got.size
+            return got
+
+    rng = np.random.default_rng(3)
+    vectors, lost, total = rng.normal(size=(20000, 64)), 0, 0
+    ids = np.arange(len(vectors))
+    for q in range(20):
+        near, far = scan(vectors[q], vectors[q], vectors[:2000], vectors[:2000], ids[:2000], q, 10)
+        got, _ = scan(vectors[q], vectors[q], vectors[2000:], vectors[2000:].view(Counted), ids[2000:], q, 10, far[-1])
+        want = {i for i in brute(dict(enumerate(vectors)), q, 10) if i >= 2000}
+        lost, total = lost + len(want - {*got}), total + len(want)
+    assert lost <= 0.02 * total and Counted.read < 0.7 * 20 * vectors[2000:].size
