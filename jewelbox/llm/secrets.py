@@ -1,10 +1,11 @@
 """Credentials in texts: a wide net of candidates, and a random forest that drops the harmless ones.
 
 Every long run of key characters is a candidate, and so is whatever is assigned
-to a secret's name or stands as the password of a URL, however short. Some are settled by their form or by what
-stands before them; the forest learns from those what secrets
-look like (length, character transitions, dictionary coverage, path and
-neighbouring words) and judges all candidates alike.
+to a secret's name, follows "Bearer" or stands as the password of a URL,
+however short. Some are settled by their form or by what stands before them;
+the forest learns from those what secrets look like (length, character
+transitions, dictionary coverage, path and neighbouring words) and judges all
+candidates alike.
 """
 
 from __future__ import annotations
@@ -26,17 +27,22 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 NEARBY = 48  # characters kept on each side of a candidate
 
 # A secret's name and its assignment, as in code, JSON, settings and query strings.
-SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\\?[\"'`]?\s*[=:]++>?\s*"
-# The value is what the quotes hold; without quotes it ends at a blank or before the next assignment.
-ASSIGNED = re.compile(SECRET_NAME + r"""(?:(?P<quote>\\?["'`])(?!(?P=quote))(?P<quoted>.+?)(?<!\\)(?P=quote)"""
+SECRET_WORD = r"(?i:pass(?:word|wd|phrase)|pwd|secret(?:[_-]?(?:access[_-]?)?key)?|token|credentials?|(?:api|auth|private)[_-]?key)"
+ASSIGNS = r"\\?[\"'`]?\s*[=:]++>?\s*"
+SECRET_NAME = SECRET_WORD + ASSIGNS
+# More words may follow the name, as in DB_PASSWORD_PROD. The value is what the quotes hold; without quotes it ends at a
+# blank or before the next assignment.
+ASSIGNED = re.compile(SECRET_WORD + r"(?:[_-][\w-]{0,40}+)?+" + ASSIGNS +
+                      r"""(?:(?P<quote>\\?["'`])(?!(?P=quote))(?P<quoted>.+?)(?<!\\)(?P=quote)"""
                       r"""|["'`\\]*(?P<bare>(?:(?![&,;]["']?[\w.-]+["']?[=:])\S)+))""")
 
 URL_PASSWORD = re.compile(r"://[^\s/?#:@]*+:([^\s/?#@]+)@")
+BEARER = re.compile(r"\b(?i:bearer) +([\w.~+/-]{6,}=*)")
 
 # Forms that settle a finding: an access key id, a private token, a value with digits assigned to a secret's name,
 # or the password of a URL ...
 SECRET_FORM = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$"
-SECRET_BEFORE = SECRET_NAME + r"\\?[\"'`]*$"
+SECRET_BEFORE = SECRET_NAME + r"\\?[\"'`]*$|\b(?i:bearer) +$"
 SECRET_VALUE = r"^(?=\S*[0-9])\S{6,}$"
 LOGIN_BEFORE = r"://[^\s/?#:@]*:$"
 # ... against plain words (a password may be one), stand-ins for a value, UUIDs and parts of URLs made of words and
@@ -49,7 +55,8 @@ KEY_LIKE = r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]|[0-9]{9}"
 
 def _spans(text: str) -> list[tuple[int, int]]:
     """Where candidates stand; one may lie within another."""
-    spans, at = {m.span() for m in CANDIDATE.finditer(text)} | {m.span(1) for m in URL_PASSWORD.finditer(text)}, 0
+    spans, at = {m.span() for m in CANDIDATE.finditer(text)}, 0
+    spans |= {m.span(1) for form in (URL_PASSWORD, BEARER) for m in form.finditer(text)}
     while m := ASSIGNED.search(text, at):
         if m["quoted"]:
             spans.add(m.span("quoted"))
