@@ -2,7 +2,11 @@
 
 import re
 
-from jewelbox.llm.url_rules import judge_urls
+import pytest
+from pyspark.sql import functions as F
+
+from jewelbox.llm.url_rules import _index, judge_urls
+from jewelbox.operators.lookup import join_lookup
 
 RULES = [("com/", "allow", 1), ("example.com/en/", "block", 1), ("www.example.com/en/", "allow", 1),
          ("net/es/", "block", 1), ("net/fr", "block", 1), ("*/cart/", "block", 0), ("a+b.org/x(1)", "block", 1),
@@ -32,7 +36,15 @@ def brute(url):
     return host, path, best[2], best[3]
 
 
-def test_verdicts_match_a_direct_reading(spark):
+@pytest.fixture(params=["10m", "-1"])
+def broadcast_up_to(spark, request):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_verdicts_match_a_direct_reading(spark, broadcast_up_to):
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(URLS)] + [(3, URLS[3], ""), (None, URLS[4], "")],
                                   "page_id long, url string, rule string")
     rules = spark.createDataFrame(RULES + [(None, "block", 1)], "rule string, verdict string, level int")
@@ -53,3 +65,19 @@ def test_the_plan_runs_no_python(spark):
     rules = spark.createDataFrame(RULES, "rule string, verdict string, level int")
     plan = judge_urls(pages, rules)._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_a_word_of_all_urls_is_spread_where_rules_are_too_many_to_broadcast(spark):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pages = spark.range(4000).selectExpr("id page_id", "concat('http://a', id, '.com/') url")
+        rules = spark.createDataFrame(RULES, "rule string, verdict string, level int")
+        words = pages.selectExpr("page_id", "url", "url address", "'com' word")
+        joined = join_lookup(words, _index(rules, words), "word", "filed_under", "page_id")
+        sizes = [r.n for r in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 2000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
