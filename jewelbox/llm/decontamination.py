@@ -10,12 +10,14 @@ confirms them. The search runs over many stretches of text side by side.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from jewelbox.llm.batches import in_small_batches
+from jewelbox.llm.key_filter import key_filter
 from jewelbox.session import materialize
 
 BLOCK = 8
@@ -145,20 +147,31 @@ def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _findings(batches: Iterator[pd.DataFrame], items, width: int) -> Iterator[pd.DataFrame]:
+    """What some of the items' windows hit, for the texts that hold any."""
+    tables = WindowSearch(items.value, width)
+    for batch in batches:
+        rows = []
+        for digest, (_, spans, names) in zip(batch["digest"], tables.scan(batch["text"])):
+            if spans:
+                spans = joined_spans(spans)
+                rows.append((digest, [a for a, _ in spans], [b for _, b in spans], sorted(names)))
+        yield pd.DataFrame(rows, columns=["digest", "starts", "ends", "items"])
+
+
 def _searcher(items, width: int):
-    """A column function that adds the findings of some items to earlier ones."""
-    @F.pandas_udf("n_words long, starts array<int>, ends array<int>, items array<string>")
+    """A column function that searches texts and adds what was found in them earlier."""
+    @F.pandas_udf("n_words long, n_hit long, items array<string>")
     def search(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         tables = WindowSearch(items.value, width)
-        for texts, before in batches:
+        for texts, earlier in batches:
             rows = []
-            for (count, spans, names), (_, old) in zip(tables.scan(texts), before.iterrows()):
-                if old["starts"] is not None:
+            for (count, spans, names), known in zip(tables.scan(texts), earlier):
+                for old in known if known is not None else ():
                     spans = [*spans, *zip(old["starts"], old["ends"])]
                     names = names.union(old["items"])
-                spans = joined_spans(spans)
-                rows.append((count, [a for a, _ in spans], [b for _, b in spans], sorted(names)))
-            yield pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
+                rows.append((count, sum(b - a for a, b in joined_spans(spans)), sorted(names)))
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items"])
     return search
 
 
@@ -174,20 +187,32 @@ def contamination(documents: DataFrame, benchmark: DataFrame, width: int = 10) -
     without item_id, are found nowhere.
 
     The benchmark is searched in parts of about 16 MB, so that its tables fit
-    any executor; with more than one part, texts are read once for each.
+    any executor; with more than one part, texts are read once for each, and
+    only what was found is kept between them.
     """
     items = (benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
              .where(F.col("item_id").isNotNull() & F.col("text").isNotNull()))
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
-    found = in_small_batches(documents).drop("n_words", "n_hit", "items").withColumn("__found", F.lit(None).cast(
-        "struct<n_words:long,starts:array<int>,ends:array<int>,items:array<string>>"))
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
-        shared = documents.sparkSession.sparkContext.broadcast([tuple(r) for r in own])
-        if part:
-            found = materialize(found, "passages")
-        found = found.withColumn("__found", _searcher(shared, width)(F.col("text").cast("string"), "__found"))
-    hit = F.aggregate(F.zip_with("__found.starts", "__found.ends", lambda a, b: b - a),
-                      F.lit(0).cast("long"), lambda total, n: total + n)
-    return (found.withColumn("n_words", F.col("__found.n_words")).withColumn("n_hit", hit)
-            .withColumn("items", F.col("__found.items")).drop("__found"))
+
+    def part(n: int):
+        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == n).collect()
+        return documents.sparkSession.sparkContext.broadcast([tuple(r) for r in own])
+
+    docs = in_small_batches(documents).drop("n_words", "n_hit", "items")
+    text = F.col("text").cast("string")
+    spans = "starts array<int>, ends array<int>, items array<string>"
+    earlier = [materialize(docs.where(text.isNotNull()).select(F.sha2(text, 256).alias("digest"), text.alias("text"))
+                           .mapInPandas(lambda b, own=part(n): _findings(b, own, width), f"digest string, {spans}"), "passages")
+               for n in range(parts - 1)]
+    if earlier:
+        # equal texts have equal findings, so a text has at most one for each part
+        found = materialize(reduce(DataFrame.unionByName, earlier).groupBy(F.col("digest").alias("__digest"))
+                            .agg(F.collect_set(F.struct("starts", "ends", "items")).alias("__found")), "passages")
+        hit = F.coalesce(key_filter(found, "__digest")(F.sha2(text, 256)), F.lit(False))
+        docs = (docs.where(hit).join(found, F.sha2(text, 256) == F.col("__digest"), "left").drop("__digest")
+                .unionByName(docs.where(~hit), allowMissingColumns=True))
+    else:
+        docs = docs.withColumn("__found", F.lit(None).cast("array<struct<starts:array<int>,ends:array<int>,items:array<string>>>"))
+    return (docs.withColumn("__own", _searcher(part(parts - 1), width)(text, "__found"))
+            .withColumn("n_words", F.col("__own.n_words")).withColumn("n_hit", F.col("__own.n_hit"))
+            .withColumn("items", F.col("__own.items")).drop("__own", "__found"))
