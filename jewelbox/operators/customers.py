@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from ..session import materialize
 from .components import connected_components
 from .dimensions import in_calendar
-from .sequence import neighbours_within, number_within
+from .sequence import neighbours_within, number_within, values_at
 from ..sources.readers import spread
 
 ATTRIBUTES = ["email", "device_id", "user_agent"]
@@ -216,3 +216,23 @@ def repeat_purchase_rate_by_country(lines: DataFrame, dim_store: DataFrame,
            .groupBy("store_country", "first_order_month").agg(*[F.sum(c).alias(c) for c in counts]))
     rates = [(F.col(f"repeat_{n}d") / F.col("customers")).alias(f"rate_{n}d") for n in windows]
     return out.select("store_country", "first_order_month", *counts, *rates)
+
+
+def customer_segments(profiles: DataFrame, levels: int = 5) -> DataFrame:
+    """Score customers by how recently, how often and for how much they ordered.
+
+    ``profiles`` is the result of ``customer_360``. Each score runs from 1 to
+    ``levels`` and says how many of as many equal parts of all customers did
+    strictly worse, so equal customers score the same. ``segment`` puts the
+    three digits together, such as 543.
+    """
+    profiles = materialize(profiles.select("cluster_id", "last_order_date", "orders", "revenue"), "profiles")
+    total = profiles.count()
+    worth = {"recency_score": F.coalesce(F.unix_date("last_order_date"), F.lit(-1)),
+             "frequency_score": F.col("orders"), "revenue_score": F.coalesce("revenue", F.lit(-1))}
+    scores = []
+    for name, value in worth.items():
+        bounds = values_at(profiles, value, [-(-total * i // levels) for i in range(1, levels)])
+        above = [F.when(value > F.lit(b), 1).otherwise(0) for b in bounds]
+        scores.append(sum(above, F.lit(1)).cast("long").alias(name))
+    return profiles.select("*", *scores).withColumn("segment", F.concat(*worth))

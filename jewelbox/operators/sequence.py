@@ -86,3 +86,46 @@ def neighbours_within(df: DataFrame, key: str, order: list, cols: list[str],
         return F.when(same_key, F.struct(*[r.getField(c).alias(c) for c in cols]))
 
     return out.select(*df.columns, pick(prev).alias("prev"), pick(nxt).alias("next"))
+
+
+def runs_within(df: DataFrame, key: str, at: str, order: list[str], gap: int,
+                partitions: int | None = None) -> DataFrame:
+    """Cut each key's rows into runs that have no step over ``gap`` in the number ``at``.
+
+    Adds ``run_start``, the least ``at`` of the row's run, and ``repeated``,
+    whether the row before it is the same in key, ``at`` and ``order``.
+    """
+    ranged = ordered_blocks(df, key, [at, *order], partitions)
+    row = F.struct(*[F.col(c) for c in (key, at, *order)])
+    inside = Window.partitionBy("__part").orderBy("__pos")
+    ends = ranged.groupBy("__part").agg(F.max_by(row, F.col("__pos")).alias("__tail"))
+    # Both tables of blocks have one row per partition, a bound fixed by the partition count.
+    ends = ends.select("__part", F.lag("__tail").over(Window.orderBy("__part")).alias("__border"))
+    prev = F.coalesce(F.lag(row).over(inside), F.col("__border"))
+    joined = F.col("__prev")[key].eqNullSafe(F.col(key)) & (F.col(at) - F.col("__prev")[at] <= gap)
+    opened = (ranged.join(F.broadcast(ends), "__part").withColumn("__prev", prev)
+              .withColumn("repeated", F.col("__prev").eqNullSafe(row))
+              .withColumn("__start", F.when(~F.coalesce(joined, F.lit(False)), F.col(at))))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    last = opened.groupBy("__part").agg(F.max_by("__start", F.when(F.col("__start").isNotNull(), F.col("__pos")))
+                                        .alias("__last"))
+    last = last.select("__part", F.last("__last", ignorenulls=True).over(earlier).alias("__open"))
+    start = F.last("__start", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return (opened.join(F.broadcast(last), "__part")
+            .select(*df.columns, F.coalesce(start, F.col("__open")).alias("run_start"), "repeated"))
+
+
+def values_at(df: DataFrame, value: Column, positions: list[int]) -> list:
+    """The values at some positions (from 1) of all rows in ascending order, exactly.
+
+    Equal values are counted first and the counts summed up block by block, so
+    no task sorts the whole table. NULLs come last.
+    """
+    counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = ordered_blocks(counts, "value", [])
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (ranged.groupBy("__part").agg(F.sum("n").alias("__n"))
+              .select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
+    reached = F.col("__before") + F.sum("n").over(Window.partitionBy("__part").orderBy("__pos"))
+    summed = ranged.join(F.broadcast(blocks), "__part").select("value", reached.alias("reached"))
+    return list(summed.agg(*[F.min(F.when(F.col("reached") >= p, F.col("value"))) for p in positions]).first())

@@ -19,13 +19,18 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import audits, catalog, customers, geo, marketing, quality, reports, staging
+from ..operators import (audits, catalog, customers, geo, marketing, planning, quality, reports,
+                         restatement, sessions, staging)
 from ..operators.lookup import fits_broadcast
 from ..operators.order_days import order_days
+from ..operators.star import convert_currency
+from ..functions.prices import exact_price_from_text
 from ..sources import load_sources
 from ..sources.readers import read_event_arrivals, source_path
 from ..sources.sinks import publish_view, write_clustered, write_table
+from . import loads, rates
 from .warehouse import (BUILD_ORDER, Warehouse, build_warehouse as run_build,
                         new_run_dir, publish_fact_if_valid as publish_fact,
                         publish_staging_if_readable as publish_staging,
@@ -446,3 +451,46 @@ def products_bought_together(spark, source_dir):
 
 def reorder_forecast(spark, source_dir, as_of="2025-03-31", horizon=90):
     return marketing.reorder_forecast(_wh(spark, source_dir).stage_sales_lines, as_of, horizon)
+
+
+def customer_segments(spark, source_dir):
+    return customers.customer_segments(customer_360(spark, source_dir))
+
+
+def shopping_sessions(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    sales = convert_currency(wh.lines, wh.sources.currency_rates, exact_price_from_text("raw_price"), F.col("quantity"))
+    return sessions.shopping_sessions(wh.sources.tracking_events, sales)
+
+
+# planning and corrections
+def store_order_alerts(spark, source_dir):
+    return planning.store_order_alerts(_wh(spark, source_dir).stage_sales_lines)
+
+
+def restate_revenue(spark, source_dir, path=None):
+    """The corrected lines are stored at ``path``, by default in a fresh folder."""
+    wh = _wh(spark, source_dir)
+    path = path or os.path.join(new_run_dir(spark, "restatement"), "corrected_lines")
+    return restatement.restate_revenue(wh.lines, wh.sources.currency_rates, path)
+
+
+def order_forecast(spark, source_dir, as_of="2025-03-31", horizon=90):
+    return planning.order_forecast(_wh(spark, source_dir).stage_sales_lines, as_of, horizon)
+
+
+def publish_fact_versions(spark, source_dir, path=None):
+    """The versions are kept at ``path``, by default in a fresh folder."""
+    wh = _wh(spark, source_dir)
+    arrivals = read_event_arrivals(spark, source_path(source_dir, "event_arrivals"))
+    path = path or os.path.join(new_run_dir(spark, "fact-versions"), "fact_sales_lines")
+    return loads.publish_fact_versions(wh.sources.tracking_events, arrivals, wh.fact_with(keep=("mongo_id",)), path)
+
+
+def apply_rate_change(spark, source_dir, changes=None, path=None):
+    """Restate the sales stored at ``path``, by default a fresh copy; zloty have had no rate so far."""
+    if path is None:
+        wh = _wh(spark, source_dir)
+        path = new_run_dir(spark, "rates")
+        rates.store_for_restatement(wh.dim_currency_rate, wh.fact_sales_lines, wh.mart_sales_complete, path)
+    return rates.apply_rate_change(spark, path, changes or {"PLN": "0.25"})
