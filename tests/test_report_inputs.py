@@ -9,7 +9,7 @@ def _rows(df):
     return sorted(map(tuple, df.select(*[df[c].cast("string") for c in df.columns]).collect()), key=str)
 
 
-@pytest.mark.parametrize("report", ["unknown_product_impact", "top_products", "store_performance", "quality_report", "revenue_kpis", "freshness"])
+@pytest.mark.parametrize("report", ["unknown_product_impact", "top_products", "store_performance", "quality_report", "revenue_kpis", "freshness", "revenue_by_currency"])
 def test_a_report_alone_builds_no_mart(spark, small_dir, report):
     jobs.forget(spark, small_dir)
     alone = _rows(getattr(jobs, report)(spark, small_dir))
