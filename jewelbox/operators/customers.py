@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from ..session import materialize
 from .components import connected_components
 from .dimensions import in_calendar
-from .sequence import neighbours_within, number_within, values_at
+from .sequence import by_frequency, neighbours_within, number_within, values_at
 from ..sources.readers import spread
 
 ATTRIBUTES = ["email", "device_id", "user_agent"]
@@ -59,25 +59,28 @@ def scd2_customer_history(lines: DataFrame) -> DataFrame:
     """Type-2 history of each user's email, device and agent: one version per change.
 
     A line opens a new version when its attributes differ from the previous
-    line's (NULL equal to NULL), in (event_ts, mongo_id) order. Previous and
-    next rows are found on range-partitioned data, so a very active user is
-    split over several tasks.
+    line's (NULL equal to NULL), in (event_ts, mongo_id) order. A very active
+    user is split over several tasks (``by_frequency``).
     """
     base = (lines.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
             .select("user_id", "event_ts", "mongo_id", F.struct(*ATTRIBUTES).alias("attrs")))
+    return by_frequency(base, "user_id", _versions)
+
+
+def _versions(lines: DataFrame, spread: bool) -> DataFrame:
     order = [F.col("event_ts").asc(), F.col("mongo_id").asc()]
-    marked = neighbours_within(base, "user_id", order, ["attrs"])
+    marked = neighbours_within(lines, "user_id", order, ["attrs"], spread=spread)
     prev = F.col("prev").getField("attrs")
     opening = marked.where(F.col("prev").isNull() | ~F.col("attrs").eqNullSafe(prev)) \
         .select("user_id", "event_ts", "mongo_id", "attrs")
-    return versions_from_openings(opening)
+    return versions_from_openings(opening, spread)
 
 
-def versions_from_openings(opening: DataFrame) -> DataFrame:
+def versions_from_openings(opening: DataFrame, spread: bool = True) -> DataFrame:
     """Number version-opening rows per user and close each at the next one's start."""
     order = [F.col("event_ts").asc(), F.col("mongo_id").asc()]
-    numbered = number_within(opening, "user_id", order, out="version_no")
-    linked = neighbours_within(numbered, "user_id", order, ["event_ts"])
+    numbered = number_within(opening, "user_id", order, out="version_no", spread=spread)
+    linked = neighbours_within(numbered, "user_id", order, ["event_ts"], spread=spread)
     return linked.select(
         "user_id", "version_no", *[F.col("attrs").getField(a).alias(a) for a in ATTRIBUTES],
         F.col("event_ts").alias("valid_from"),

@@ -1,11 +1,12 @@
 """Runs and order statistics over range partitions against plain Python."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from jewelbox.operators.customers import customer_segments
-from jewelbox.operators.sequence import runs_within, values_at
+from jewelbox.operators.customers import _versions, customer_segments
+from jewelbox.operators.sequence import by_frequency, runs_within, values_at
 
 
 def test_runs_cross_partition_borders(spark):
@@ -47,3 +48,34 @@ def test_segments_rank_by_share_of_worse_customers(spark):
     want = {r[0]: tuple(score(i, r) for i in (1, 2, 3)) for r in rows}
     assert got == {c: (*s, "".join(map(str, s))) for c, s in want.items()}
     assert customer_segments(df.limit(0)).count() == 0
+
+
+def test_rows_of_infrequent_keys_are_shuffled_once(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", "c", None]), rng.randrange(3000), f"m{i}") for i in range(500)]
+    rows += rng.sample(rows, 50)
+    df = spark.createDataFrame(rows, "k string, t long, m string")
+
+    def runs(rows, spread):
+        calls.append(spread)
+        return runs_within(rows, "k", "t", ["m"], 20, spread=spread)
+
+    calls = []
+    plain = by_frequency(df, "k", runs)
+    assert calls == [False]
+    assert plain._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    mixed = by_frequency(df, "k", runs, least=200)
+    assert calls == [False, False, True]
+    want = runs_within(df, "k", "t", ["m"], 20)
+    assert Counter(plain.collect()) == Counter(mixed.collect()) == Counter(want.collect())
+
+
+def test_history_is_the_same_for_frequent_and_other_users(spark):
+    rng = random.Random(13)
+    rows = [(rng.choice("uvw"), i // 2, f"m{i:04d}", rng.choice(["a@x.example", None]), "d", "agent") for i in range(300)]
+    lines = spark.createDataFrame(rows, "user_id string, event_ts long, mongo_id string, email string, "
+                                        "device_id string, user_agent string")
+    base = lines.select("user_id", F.timestamp_seconds("event_ts").alias("event_ts"), "mongo_id",
+                        F.struct("email", "device_id", "user_agent").alias("attrs"))
+    once, spread = (sorted(_versions(base, s).collect(), key=lambda r: r[:2]) for s in (False, True))
+    assert once == spread and len(once) > 100
