@@ -10,7 +10,7 @@ from ..functions.urls import http_url_or_null, url_host
 from ..session import materialize
 from .dimensions import in_calendar
 from .lookup import join_lookup
-from .sequence import runs_within
+from .sequence import by_frequency, runs_within
 from .staging import CHECKOUT
 from .star import MONEY
 
@@ -18,6 +18,16 @@ from .star import MONEY
 STEPS = ("view_product_detail", "select_product_option", "add_to_cart_action", "checkout", CHECKOUT)
 
 
+def _sessions(rows: DataFrame, gap: int, spread: bool) -> DataFrame:
+    rows = runs_within(rows, "device_id", "time_stamp", ["mongo_id", "cart_position"], gap, spread=spread)
+    event, once = F.col("cart_position") == -1, ~F.col("repeated")
+    return (rows.groupBy("device_id", "run_start")
+            .agg(F.max("time_stamp").alias("run_end"), F.count_if(event & once).alias("events"),
+                 F.min(F.when(event, F.struct("time_stamp", "mongo_id", "host")))["host"].alias("host"),
+                 F.max("step").alias("step"), F.count_distinct("order_id").alias("orders"),
+                 F.sum(F.when(once, F.col("line_total_usd"))).alias("revenue")))
+
+
 def shopping_sessions(events: DataFrame, sales: DataFrame, gap: int = 1800) -> DataFrame:
     """One row per session: a device's events with at most ``gap`` seconds from one to the next.
 
@@ -37,14 +47,8 @@ def shopping_sessions(events: DataFrame, sales: DataFrame, gap: int = 1800) -> D
         host("referrer_url").alias("host"), F.coalesce(step, F.lit(0)).alias("step"),
         F.when(F.col("collection") == CHECKOUT, F.col("order_id")).alias("order_id"))
     sold = sales.where(timed).select("device_id", "time_stamp", "mongo_id", "cart_position", "line_total_usd")
-    rows = runs_within(seen.unionByName(sold, allowMissingColumns=True), "device_id", "time_stamp",
-                       ["mongo_id", "cart_position"], gap)
-    event, once = F.col("cart_position") == -1, ~F.col("repeated")
-    found = (rows.groupBy("device_id", "run_start")
-             .agg(F.max("time_stamp").alias("run_end"), F.count_if(event & once).alias("events"),
-                  F.min(F.when(event, F.struct("time_stamp", "mongo_id", "host")))["host"].alias("host"),
-                  F.max("step").alias("step"), F.count_distinct("order_id").alias("orders"),
-                  F.sum(F.when(once, F.col("line_total_usd"))).alias("revenue")))
+    found = by_frequency(seen.unionByName(sold, allowMissingColumns=True), "device_id",
+                         lambda rows, spread: _sessions(rows, gap, spread))
     return join_lookup(found, own, "host", "__own", spread_by="device_id").select(
         "device_id", event_ts("run_start").alias("session_start"), event_ts("run_end").alias("session_end"),
         "events", F.when(F.col("own").isNull(), F.col("host")).alias("entry_source"),
