@@ -101,6 +101,16 @@ def test_rebuild_selected_reads_stored_upstream(spark, scratch):
     assert set(res.row_counts) == {"dim_customer", "mart_sales_complete"}
 
 
+def test_rebuild_computes_each_input_once(spark, scratch, monkeypatch):
+    from jewelbox.plans import warehouse
+    kept, store = [], warehouse.materialize
+    monkeypatch.setattr(warehouse, "materialize", lambda df, name: kept.append(name) or store(df, name))
+    res = rebuild_selected(spark, _sources(spark, events_df(spark)), scratch, "dim_customer")
+    assert set(res.published) == {"stage_sales_lines", "dim_customer", "mart_sales_complete"}
+    assert set(kept) == set(warehouse.MODEL_GRAPH["mart_sales_complete"]) - {"dim_customer"}
+    assert not latest_version(spark, os.path.join(scratch, "fact_sales_lines"))
+
+
 def test_build_job_counts_match_models(spark, small_dir):
     counts = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, small_dir).collect()}
     wh = Warehouse(load_sources(spark, small_dir))
