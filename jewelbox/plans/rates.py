@@ -19,10 +19,13 @@ DAY = "order_date"
 
 
 def store_for_restatement(rates: DataFrame, fact: DataFrame, mart: DataFrame, path: str) -> None:
-    """Store the tables that depend on exchange rates, fact and mart by order day."""
+    """Store the tables that depend on exchange rates, fact and mart by order day.
+
+    The mart's lines come together by day, as ``Warehouse`` builds them.
+    """
     write_version(rates, f"{path}/{RATES}")
     write_partitions(fact, f"{path}/{FACT}", DAY)
-    write_partitions(mart, f"{path}/{MART}", DAY)
+    write_partitions(mart, f"{path}/{MART}", DAY, together=True)
 
 
 def _new_rate(changes: dict[str, Decimal]) -> Column:
@@ -73,5 +76,5 @@ def apply_rate_change(spark: SparkSession, path: str, changes: dict[str, Decimal
     days = materialize(touched.select(DAY).distinct(), "touched-days")
     for place in (mart, fact):
         sales = partitions_of(read_partitions(spark, place), days, DAY)
-        write_partitions(at_new_rates(sales, changes), place, DAY)
+        write_partitions(at_new_rates(sales, changes), place, DAY, together=True)  # as they are stored
     return report
