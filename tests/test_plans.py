@@ -11,6 +11,7 @@ from jewelbox.operators import quality
 from jewelbox.plans import jobs
 from jewelbox.plans.warehouse import (BUILD_ORDER, Warehouse, build_warehouse,
                                       publish_fact_if_valid, rebuild_selected)
+from jewelbox.session import materialize
 from jewelbox.sources import Sources, load_sources
 from jewelbox.sources.versions import latest_version, read_version
 
@@ -31,6 +32,33 @@ def test_build_withholds_downstream_of_errors(spark, scratch):
     assert latest_version(spark, os.path.join(scratch, "fact_sales_lines")) == 0
 
 
+def _below(plan: str, node: str) -> str:
+    """The part of a printed plan under its first node of that name."""
+    lines = plan.splitlines()
+    depth = [re.search(r"[A-Za-z]", line).start() for line in lines]
+    at = next(i for i, line in enumerate(lines) if node in line)
+    end = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
+    return "\n".join(lines[at + 1:end])
+
+
+def test_catalog_columns_are_joined_after_the_mart_is_shuffled_by_day(spark):
+    wh = Warehouse(_sources(spark))
+    for name in ("dim_product", "dim_location", "dim_customer", "fact_sales_lines"):
+        wh.overrides[name] = materialize(wh.model(name), name)
+    size = int(str(wh.model("dim_product")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    want = sorted(map(str, wh.mart_sales_complete.collect()))
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, str(size // 3))  # the planner alone would shuffle the lines by product
+    try:
+        mart = Warehouse(wh.sources, overrides=wh.overrides).mart_sales_complete
+        plan = mart._jdf.queryExecution().optimizedPlan().toString()
+        assert "product_name" in plan and "product_name" not in _below(plan, "RebalancePartitions")
+        assert sorted(map(str, mart.collect())) == want
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_a_stopped_build_keeps_every_table(spark, scratch, monkeypatch):
     ev = events_df(spark).where(F.col("time_stamp").isNotNull())
     build_warehouse(_sources(spark, ev), scratch, gate=False)
