@@ -20,29 +20,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges may be given in one or both directions, repeated, or with a null
     end (ignored). An edge from a node to itself makes that node a component.
-    Returns (node, label). Every round is stored in the shared checkpoint
+    Returns (node, label). Each edge is kept in one direction. Every round is stored in the shared checkpoint
     folder: lineage stays one round long, and joins read stored tables on
     both sides, so that adaptive execution can split a node with very many edges.
     """
-    ends = F.array(F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
-                   F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    def one_way(a: str, b: str) -> list:
+        return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
+
     left = materialize(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-                       .select(F.inline(ends)).distinct(), "graph-edges")
+                       .select(*one_way("src", "dst")).distinct(), "graph-edges")
     picks = []
     while not left.isEmpty():
         salt = F.lit(len(picks))
-        nearest = F.min(F.struct(F.xxhash64("dst", salt).alias("h"), F.col("dst").alias("n")))
+        ends = F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
+                       F.struct(F.col("dst").alias("node"), F.col("src").alias("other")))
+        nearest = F.min(F.struct(F.xxhash64("other", salt).alias("h"), F.col("other").alias("n")))
         pick = materialize(
-            left.groupBy(F.col("src").alias("node")).agg(nearest.alias("near"))
+            left.select(F.inline(ends)).groupBy("node").agg(nearest.alias("near"))
             .select("node", F.least("near", F.struct(F.xxhash64("node", salt).alias("h"),
                                                      F.col("node").alias("n")))["n"].alias("pick")),
             "graph-picks")
         picks.append(pick)
         from_src = pick.select(F.col("node").alias("src"), F.col("pick").alias("a"))
         from_dst = pick.select(F.col("node").alias("dst"), F.col("pick").alias("b"))
-        left = materialize(left.join(from_src, "src").join(from_dst, "dst")
-                           .where(F.col("a") != F.col("b"))
-                           .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(),
+        left = materialize(left.where(F.col("src") != F.col("dst")).join(from_src, "src").join(from_dst, "dst")
+                           .where(F.col("a") != F.col("b")).select(*one_way("a", "b")).distinct(),
                            "graph-edges")
     if not picks:
         return left.select(F.col("src").alias("node"), F.col("dst").alias("label"))

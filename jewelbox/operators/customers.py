@@ -98,15 +98,21 @@ def identifiers(email: str = "email_address") -> Column:
     ))
 
 
+def main_identifier(email: str = "email") -> Column:
+    """The smallest identifier of a row; any of an event's identifiers names its cluster."""
+    return F.array_min(identifiers(email))
+
+
 def identity_edges(events: DataFrame) -> DataFrame:
     """Links between identifiers seen on the same event, as (src, dst).
 
     Each event links its identifiers to their smallest one, which connects
-    them all with at most two edges per event.
+    them all with at most two edges per event. Only an event's sole identifier
+    is linked to itself. Links that several events show are repeated.
     """
     found = spread(events.select(identifiers().alias("ids")).where(F.size("ids") > 0), source=events)
-    return (found
-            .select(F.explode("ids").alias("src"), F.array_min("ids").alias("dst")).distinct())
+    return (found.select(F.explode("ids").alias("src"), F.array_min("ids").alias("dst"), F.size("ids").alias("n"))
+            .where((F.col("src") != F.col("dst")) | (F.col("n") == 1)).select("src", "dst"))
 
 
 def customer_identity_clusters(events: DataFrame) -> DataFrame:
@@ -127,8 +133,7 @@ def customer_360(clusters: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``clusters`` is the result of ``customer_identity_clusters``; ``lines`` are
     sales lines, each once, with the device_id, user_id_db and email of their
-    event. Any identifier of an event names its cluster, so the smallest one
-    is looked up. Dates outside the calendar are left out of the first and
+    event or its ``main_identifier`` as ``identifier``. Dates outside the calendar are left out of the first and
     last order date.
     """
     clusters = materialize(clusters, "identity-clusters")
@@ -137,9 +142,11 @@ def customer_360(clusters: DataFrame, lines: DataFrame) -> DataFrame:
         *[F.count_if(F.col("id_type") == kind).alias(name) for name, kind in kinds.items()])
     members = clusters.select(F.concat_ws(":", "id_type", "id_value").alias("identifier"), "cluster_id")
     day = F.when(in_calendar(F.col("order_date")), F.col("order_date"))
-    bought = (lines.withColumn("identifier", F.array_min(identifiers("email")))
-              .join(members, "identifier").groupBy("cluster_id")
-              .agg(F.count_distinct("store_id").alias("stores"),
+    if "identifier" not in lines.columns:
+        lines = lines.withColumn("identifier", main_identifier())
+    # stores are few, so they are collected; counting them apart would double the rows shuffled
+    bought = (lines.join(members, "identifier").groupBy("cluster_id")
+              .agg(F.size(F.collect_set("store_id")).cast("long").alias("stores"),
                    F.count_distinct("order_id").alias("orders"),
                    F.sum("line_total_usd").alias("revenue"),
                    F.min(day).alias("first_order_date"), F.max(day).alias("last_order_date")))

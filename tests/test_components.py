@@ -45,5 +45,14 @@ def test_long_chain_of_falling_names_is_one_component_in_few_rounds(spark, monke
     assert stored.count("graph-picks") < 20
 
 
+def test_an_edge_is_stored_once_whatever_its_directions(spark, monkeypatch):
+    stored = []
+    keep = components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, name: stored.append((name, keep(df, name))) or stored[-1][1])
+    got = connected_components(spark.createDataFrame([(1, 2), (2, 1), (1, 2), (3, 2)], "src long, dst long"))
+    assert {tuple(r) for r in got.collect()} == {(1, 1), (2, 1), (3, 1)}
+    assert sorted(map(tuple, stored[0][1].collect())) == [(1, 2), (2, 3)]
+
+
 def test_no_edges_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).collect() == []
