@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.time import utc_date
 from ..operators.dimensions import in_calendar
 from ..session import materialize
-from ..sources.sinks import write_partitioned
-from ..sources.versions import published_versions, read_partitions, version_schema, write_partitions
-from .warehouse import new_run_dir
+from ..sources.versions import (publish_version, published_versions, read_partitions, store_versions,
+                                version_schema)
 
 LOAD = "load_month"
 
@@ -38,8 +36,8 @@ def publish_fact_versions(events: DataFrame, arrivals: DataFrame, fact: DataFram
 
     ``fact`` holds the fact's lines with their mongo_id. A version stores only
     the lines of its own load, in a folder of its own; readers see them with
-    those of all loads before (``read_partitions``) from the moment they are
-    complete. So the job can stop anywhere, and the next run goes on after the
+    those of all loads before (``read_partitions``) from the moment it is
+    published. All loads are written together and then published one by one. So the job can stop anywhere, and the next run goes on after the
     newest published load. Lines that no version holds yet and that belong to no
     load still to come, such as those of unknown arrival, go with the last one,
     so every line is published once. ``withdraw_version`` returns readers to the version before; its load
@@ -60,12 +58,13 @@ def publish_fact_versions(events: DataFrame, arrivals: DataFrame, fact: DataFram
             new = fact.join(read_partitions(spark, path).select("mongo_id").distinct(), "mongo_id", "left_anti")
         known = F.when(F.col(LOAD).isin([load for load in left if load]), F.col(LOAD))
         sent = new.join(months, "mongo_id", "left").withColumn(LOAD, F.coalesce(known, F.lit(left[-1]).cast("date")))
-        place = write_partitioned(sent, os.path.join(new_run_dir(spark, "loads"), "fact"), LOAD)
-        stored = spark.read.schema(sent.schema).parquet(place)
-        for load in left:
-            rows = stored.where(F.col(LOAD).eqNullSafe(F.lit(load).cast("date")))
-            named = F.col(LOAD).alias(LOAD, metadata={"load": str(load)})
-            write_partitions(rows.select(*fact.columns, named), path, LOAD)
+        order = F.lit(0)
+        for load in left[1:]:
+            order = order + F.when(F.col(LOAD) >= F.lit(load), 1).otherwise(0)
+        first = store_versions(sent.select(*fact.columns, LOAD), path, order, LOAD)
+        for number, load in enumerate(left, first):
+            named = T.StructField(LOAD, T.DateType(), metadata={"load": str(load)})
+            publish_version(spark, path, number, T.StructType([*fact.schema.fields, named]))
     return kept_versions(spark, path)
 
 

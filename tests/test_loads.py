@@ -1,7 +1,10 @@
 """Publishing the fact load by load: stops, returns to the version before, late knowledge."""
 
+from pyspark.sql import functions as F
+
 from jewelbox.plans.loads import publish_fact_versions
-from jewelbox.sources.versions import published_versions, read_partitions, withdraw_version
+from jewelbox.sources.versions import (publish_version, published_versions, read_partitions, store_versions,
+                                       withdraw_version)
 
 from events_fixture import events_df
 
@@ -38,3 +41,15 @@ def test_versions_grow_by_load_and_can_be_taken_back(spark, scratch):
 
 def test_one_load_without_any_arrival(spark, scratch):
     assert _report(publish_fact_versions(*_case(spark, []), f"{scratch}/fact")) == [(1, None, 5, 4, 25, True)]
+
+
+def test_versions_written_together_are_published_one_by_one(spark, scratch):
+    path = f"{scratch}/table"
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 2)], "name string, month int")
+    first = store_versions(rows, path, F.col("month") - 1, "month")
+    assert published_versions(spark, path) == []
+    seen = []
+    for number in (first, first + 1):
+        publish_version(spark, path, number, rows.schema)
+        seen.append(sorted(r.name for r in read_partitions(spark, path).collect()))
+    assert seen == [["a"], ["a", "b", "c"]]
