@@ -24,6 +24,14 @@ def test_identity_clusters_link_devices_accounts_and_emails(spark):
     assert ("account", "") not in out
 
 
+def test_only_a_sole_identifier_is_linked_to_itself(spark):
+    # Made-up identifiers.
+    rows = [("m1", None, "dA", "acc1", None, None, None, 1, "view", None, None, None, None),
+            ("m2", None, "dZ", None, None, None, None, 2, "view", None, None, None, None)]
+    edges = customers.identity_edges(spark.createDataFrame(rows, schemas.TRACKING_EVENTS))
+    assert sorted(map(tuple, edges.collect())) == [("device:dA", "account:acc1"), ("device:dZ", "device:dZ")]
+
+
 def _lines(spark, rows):
     return spark.createDataFrame(rows, "user_id string, event_ts timestamp, mongo_id string, "
                                        "email string, device_id string, user_agent string, "
