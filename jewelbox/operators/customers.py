@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import materialize
-from .components import connected_components
+from .components import component_roots
 from .dimensions import in_calendar
 from .sequence import by_frequency, neighbours_within, number_within, values_at
 from ..sources.readers import spread
@@ -115,17 +115,56 @@ def identity_edges(events: DataFrame) -> DataFrame:
             .where((F.col("src") != F.col("dst")) | (F.col("n") == 1)).select("src", "dst"))
 
 
-def customer_identity_clusters(events: DataFrame) -> DataFrame:
-    """Identity clusters of device ids, account ids and emails seen together on events."""
-    labels = materialize(connected_components(identity_edges(events)), "identity-labels")
-    sizes = materialize(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")),
-                        "identity-sizes")
-    out = labels.join(sizes, "label")
-    kind = F.substring_index("node", ":", 1)
-    return out.select(kind.alias("id_type"),
-                      F.expr("substring(node, length(substring_index(node, ':', 1)) + 2)")
-                      .alias("id_value"),
-                      F.col("label").alias("cluster_id"), "cluster_size")
+def _hash(identifier: Column) -> Column:
+    return F.xxhash64(identifier)
+
+
+def _other_hash(identifier: Column) -> Column:
+    return F.xxhash64(F.lit("other"), identifier)
+
+
+def identifier_number(identifier: str | Column, clashes: list[int]) -> Column:
+    """An identifier as a number, which takes much less room in a shuffle than its text.
+
+    It is a hash of the text, or another one where several identifiers share
+    the first (``number_clashes``), so each identifier has its own number.
+    """
+    text = F.col(identifier) if isinstance(identifier, str) else identifier
+    number = F.when(_hash(text).isin(clashes), _other_hash(text)).otherwise(_hash(text)) if clashes else _hash(text)
+    return F.when(text.isNotNull(), number)
+
+
+def number_clashes(events: DataFrame) -> list[int]:
+    """The hashes that several identifiers share; one is expected from some billion identifiers on."""
+    found = identity_edges(events).select(F.explode(F.array("src", "dst")).alias("id"))
+    found = found.select(_hash(F.col("id")).alias("number"), F.hash("id").alias("other"))
+    shared = found.groupBy("number").agg(F.min("other").alias("least"), F.max("other").alias("most"))
+    return [r.number for r in shared.where(F.col("least") != F.col("most")).select("number").collect()]
+
+
+def customer_identity_clusters(events: DataFrame, clashes: list[int] | None = None) -> DataFrame:
+    """Identity clusters of device ids, account ids and emails seen together on events.
+
+    Identifiers are linked by their ``identifier_number``, which is returned
+    too. ``clashes`` are the events' ``number_clashes``, if known. The texts are
+    looked up last, so a job that doesn't read them doesn't shuffle them. A
+    cluster's smallest identifier is the smallest one of some event.
+    """
+    clashes = number_clashes(events) if clashes is None else clashes
+    edges = identity_edges(events)
+    roots = component_roots(edges.select(*[identifier_number(c, clashes).alias(c) for c in ("src", "dst")]), hashed=True)
+    smallest = edges.select(identifier_number("dst", clashes).alias("node"), "dst").groupBy("node").agg(F.min("dst").alias("name"))
+    labels = materialize(roots.join(smallest, "node", "left").groupBy("root")
+                         .agg(F.min("name").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")),
+                         "identity-labels")
+    texts = edges.select(F.explode(F.array("src", "dst")).alias("text"))
+    texts = (texts.select(identifier_number("text", clashes).alias("node"), "text")
+             .groupBy("node").agg(F.min("text").alias("text")))
+    kind = F.substring_index("text", ":", 1)
+    return roots.join(labels, "root").join(texts, "node", "left").select(
+        kind.alias("id_type"),
+        F.expr("substring(text, length(substring_index(text, ':', 1)) + 2)").alias("id_value"),
+        "cluster_id", "cluster_size", F.col("node").alias("identifier_number"))
 
 
 def customer_360(clusters: DataFrame, lines: DataFrame) -> DataFrame:
@@ -133,24 +172,29 @@ def customer_360(clusters: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``clusters`` is the result of ``customer_identity_clusters``; ``lines`` are
     sales lines, each once, with the device_id, user_id_db and email of their
-    event or its ``main_identifier`` as ``identifier``. Dates outside the calendar are left out of the first and
-    last order date.
+    event or the ``identifier_number`` of its ``main_identifier``. Dates outside
+    the calendar are left out of the first and last order date.
     """
-    clusters = materialize(clusters, "identity-clusters")
     kinds = {"devices": "device", "accounts": "account", "emails": "email"}
     known = clusters.groupBy("cluster_id").agg(
         *[F.count_if(F.col("id_type") == kind).alias(name) for name, kind in kinds.items()])
-    members = clusters.select(F.concat_ws(":", "id_type", "id_value").alias("identifier"), "cluster_id")
+    key = "identifier_number"
+    if key not in lines.columns:
+        key, lines = "identifier", lines.withColumn("identifier", main_identifier())
+        clusters = clusters.withColumn("identifier", F.concat_ws(":", "id_type", "id_value"))
     day = F.when(in_calendar(F.col("order_date")), F.col("order_date"))
-    if "identifier" not in lines.columns:
-        lines = lines.withColumn("identifier", main_identifier())
+    # an order's lines are summed first, as they are more
+    orders = (lines.where(F.col(key).isNotNull()).groupBy(key, "order_id", "store_id")
+              .agg(F.sum("line_total_usd").alias("revenue"), F.min(day).alias("first"), F.max(day).alias("last")))
     # stores are few, so they are collected; counting them apart would double the rows shuffled
-    bought = (lines.join(members, "identifier").groupBy("cluster_id")
+    bought = (orders.join(clusters.select(key, "cluster_id"), key).groupBy("cluster_id")
               .agg(F.size(F.collect_set("store_id")).cast("long").alias("stores"),
                    F.count_distinct("order_id").alias("orders"),
-                   F.sum("line_total_usd").alias("revenue"),
-                   F.min(day).alias("first_order_date"), F.max(day).alias("last_order_date")))
-    return known.join(bought, "cluster_id")
+                   F.sum("revenue").alias("revenue"),
+                   F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date")))
+    # every cluster that bought is known; a left join is left out where the identifiers aren't counted
+    return bought.join(known, "cluster_id", "left").select(
+        "cluster_id", *kinds, "stores", "orders", "revenue", "first_order_date", "last_order_date")
 
 
 def market_penetration(events: DataFrame, stg_ips: DataFrame, mart: DataFrame) -> DataFrame:

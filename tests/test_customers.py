@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from events_fixture import events_df
-from jewelbox.operators import customers, staging
+from events_fixture import events_df, ips_df, products_df, rates_df
+from jewelbox.operators import components, customers, staging
+from jewelbox.plans import jobs
 from jewelbox.sources import schemas
 
 
@@ -32,6 +33,39 @@ def test_only_a_sole_identifier_is_linked_to_itself(spark):
     assert sorted(map(tuple, edges.collect())) == [("device:dA", "account:acc1"), ("device:dZ", "device:dZ")]
 
 
+def _clusters(events):
+    return sorted(customers.customer_identity_clusters(events).drop("identifier_number").collect())
+
+
+def test_identifiers_are_linked_as_numbers_and_told_apart_if_these_clash(spark, monkeypatch):
+    events, stored, keep = events_df(spark), [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, name: stored.append(df.dtypes) or keep(df, name))
+    want = _clusters(events)
+    assert len(want) == 13 and {kind for table in stored for _, kind in table} == {"bigint"}
+    monkeypatch.setattr(customers, "_hash", lambda text: F.length(text).cast("long"))
+    assert len(customers.number_clashes(events)) > 1
+    assert _clusters(events) == want
+
+
+def test_identifier_texts_are_read_only_if_wanted(spark):
+    clusters = customers.customer_identity_clusters(events_df(spark))
+    numbers = clusters.select("identifier_number", "cluster_id")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "email_address" in plan(clusters) and "email_address" not in plan(numbers)
+
+
+def test_a_repeated_event_counts_once_in_its_customers_profile(spark, scratch):
+    suffixes = spark.createDataFrame([("de", "Germany")], "domain_suffix string, country string")
+    for name, df in {"tracking_events": events_df(spark), "products_raw": products_df(spark), "ip_locations": ips_df(spark),
+                     "currency_rates": rates_df(spark), "domain_countries": suffixes}.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    profiles = {r.cluster_id: r for r in jobs.customer_360(spark, scratch).collect()}
+    ann = profiles["account:u1"]
+    assert (ann.devices, ann.accounts, ann.emails, ann.orders, ann.revenue) == (3, 1, 1, 1, 900)
+    scored = {r.cluster_id: (r.orders, r.revenue) for r in jobs.customer_segments(spark, scratch).collect()}
+    assert scored == {c: (r.orders, r.revenue) for c, r in profiles.items()}
+
+
 def _lines(spark, rows):
     return spark.createDataFrame(rows, "user_id string, event_ts timestamp, mongo_id string, "
                                        "email string, device_id string, user_agent string, "
